@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import logon as lg
+from quarry.operators.forest import fit_isolation_forest, score_isolation_forest
+from quarry.operators.projection import principal_components, project
 from quarry.sources.tables import read_table
 
 
@@ -70,3 +72,69 @@ def logon_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = feats.where(F.col("SuccessfulLogons") > 0)
     scaled = lg.standard_scale(kept, lg.FEATURES)
     return scaled.select("row_id", *[f"{c}_scaled" for c in lg.FEATURES])
+
+
+def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lg.zscores(_daily(spark, data_dir), keep=["SuccessfulLogons"])
+
+
+def logon_isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest score of every account-day (six features, seed 42)."""
+    feats = anomaly_features(spark, data_dir)
+    forest = fit_isolation_forest(feats, lg.FEATURES)
+    return score_isolation_forest(feats, forest, lg.FEATURES).select("row_id", "raw_score")
+
+
+def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = anomaly_features(spark, data_dir).where(F.col("SuccessfulLogons") > 0)
+    return lg.standard_scale(feats, lg.FEATURES)
+
+
+def logon_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First three principal components of the scaled features."""
+    scaled = scaled_features(spark, data_dir)
+    cols = [f"{c}_scaled" for c in lg.FEATURES]
+    _, comps = principal_components(scaled, cols, 3)
+    return project(scaled, cols, comps).select("row_id", "pc1", "pc2", "pc3")
+
+
+class HuntResult:
+    """Outputs of an anomaly hunt: scored rows, the forest and the summary."""
+
+    def __init__(self, scored: DataFrame, forest: DataFrame, components, n_outliers: int,
+                 top: DataFrame):
+        self.scored, self.forest, self.components = scored, forest, components
+        self.n_outliers, self.top = n_outliers, top
+
+
+def hunt(daily: DataFrame, output: str | None = None, contamination: float = 0.01,
+         n_trees: int | None = None, sample_size: int = 256, seed: int = 42, top_k: int = 5) -> HuntResult:
+    """Baselines, z-scores, isolation forest fitted on every row, percentile flag,
+    then the days with a successful logon get labels and a 3-D projection.
+
+    With ``output`` the scored rows are written there as Parquet and the forest
+    beside them (``<output>_forest``) for scoring new days later."""
+    feats = lg.zscores(daily, keep=["SuccessfulLogons"])
+    forest = fit_isolation_forest(feats, lg.FEATURES, n_trees=n_trees, sample_size=sample_size, seed=seed)
+    scored = score_isolation_forest(feats, forest, lg.FEATURES)
+    flagged = lg.flag_outliers(scored, contamination=contamination)
+    kept = flagged.where(F.col("SuccessfulLogons") > 0)
+    cols = [f"{c}_scaled" for c in lg.FEATURES]
+    scaled = lg.standard_scale(kept, lg.FEATURES)
+    _, comps = principal_components(scaled, cols, 3)
+    projected = project(scaled, cols, comps).withColumn(
+        "labels", lg.anomaly_label(F.col("anomaly"), F.col("DstDomain"), F.col("DstUser")))
+    result = projected.select("row_id", *lg.ACCOUNT, "Date", *lg.FEATURES, "raw_score", "score",
+                              F.col("anomaly").cast("int").alias("anomaly"), "labels", "pc1", "pc2", "pc3")
+    if output:
+        forest.write.mode("overwrite").parquet(f"{output}_forest")
+        result.write.mode("overwrite").parquet(output)
+        result = result.sparkSession.read.parquet(output)
+    n_out = result.where(F.col("anomaly") == -1).count()
+    top = result.orderBy(F.col("score").desc(), "row_id").limit(top_k)
+    return HuntResult(result, forest, comps, n_out, top)
+
+
+def logon_anomaly_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored, flagged, labelled and projected account-days with a successful logon."""
+    return hunt(_daily(spark, data_dir)).scored
