@@ -9,6 +9,7 @@ from quarry.functions.hashing import uniform_draw
 from quarry.functions.text import token_style_ratios as style_ratios
 from quarry.operators import messages as msg
 from quarry.operators import vocabulary as voc
+from quarry.sources.csv_files import decode_files, parse_records
 from quarry.sources.tables import read_table
 
 SPLIT_SEED = "42"
@@ -185,3 +186,42 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = profiled_messages(spark, data_dir).withColumn(
         "pred", F.when(F.col("capital_ratio") > 0.5, F.lit(1)).otherwise(F.lit(0)))
     return msg.classification_report(prof, "labels", "pred")
+
+
+def decoded_message_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(data rows, quarantined unfinished tails) of the raw message files."""
+    return parse_records(decode_files(read_table(spark, data_dir, "message_files")))
+
+
+def message_csv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw CSV files, each file decoded in its detected encoding."""
+    return decoded_message_files(spark, data_dir)[0]
+
+
+def ingest_all(export: DataFrame, file_rows: DataFrame, output: str | None = None) -> DataFrame:
+    """Export rows and file rows as one labelled table without repeats: of rows
+    with equal label and text, the first by (export before file, source id,
+    row number) stays.  With ``output`` the table is written there."""
+    a = export.select(F.lit("export").alias("source"), F.col("msg_id").alias("source_id"),
+                      F.lit(0).alias("row_no"), "v1", "v2")
+    b = file_rows.select(F.lit("file").alias("source"), F.col("file_id").alias("source_id"),
+                         F.col("row_no").cast("int"), "v1", "v2")
+    rows = (a.unionByName(b)
+             .select("source", "source_id", "row_no", msg.encode_label(F.col("v1")).alias("labels"),
+                     F.col("v2").alias("message"))
+             .where(F.col("labels").isNotNull() & F.col("message").isNotNull()))
+    rank = F.when(F.col("source") == "export", F.lit(0)).otherwise(F.lit(1))
+    first = (rows.groupBy("labels", "message")
+                 .agg(F.min(F.struct(rank.alias("r"), "source_id", "row_no", "source")).alias("k")))
+    merged = first.select(F.col("k.source").alias("source"), F.col("k.source_id").alias("source_id"),
+                          F.col("k.row_no").alias("row_no"), F.col("labels").cast("int"), "message")
+    if output:
+        merged.write.mode("overwrite").parquet(output)
+        merged = merged.sparkSession.read.parquet(output)
+    return merged
+
+
+def message_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed export and the raw files merged into one clean labelled table."""
+    rows, _ = decoded_message_files(spark, data_dir)
+    return ingest_all(_raw(spark, data_dir), rows)
