@@ -12,14 +12,19 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
 
+# The same characters as a plain string, for character-set trimming.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_space(text: Column) -> Column:
     """Trim every kind of white space (tabs and line breaks too) from both ends."""
-    return F.regexp_replace(text, f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(text: Column) -> Column:
     """True for null or a string made only of white space."""
-    return text.isNull() | text.rlike(f"^[{WHITE_SPACE}]*$")
+    return text.isNull() | (strip_space(text) == "")
 
 
 def decimal_value(text: Column) -> Column:

@@ -57,22 +57,28 @@ def _source_columns() -> dict[str, Column]:
     }
 
 
-def daily_rollup(events: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int = 14) -> DataFrame:
     """One row per (DstDomain, DstUser, Date) with failure and success counts and
     distinct source counts over successes.
 
     Re-delivered copies of an event are removed first (copies share event_id).
-    Distinct counts are exact by default; ``approximate=True`` uses HyperLogLog++
-    sketches (``approx_count_distinct``) whose partial state is merged map-side,
-    so a hot account-day never ships its raw values to one task."""
-    rows = _daily_keys(events).dropDuplicates(["event_id"])
+    Distinct counts are exact by default.  ``approximate=True`` uses mergeable
+    HyperLogLog sketches (``hll_sketch_agg``): partial sketches are combined
+    map-side, so a hot account-day never ships its raw values to one task, and
+    a sketch stays a compact exact list while its group has few values, so the
+    many small groups cost little memory.  At ``lg_config_k`` = 14 the relative
+    error of large counts is about 0.8%."""
+    # Re-delivered events are exact copies, so a plain distinct over the pruned
+    # columns removes them with a hash aggregate (combined map-side).
+    rows = _daily_keys(events).distinct()
     sources = _source_columns()
     aggs = [F.count_if(~F.col("ok")).cast("long").alias("FailedLogons"),
             F.count_if(F.col("ok")).cast("long").alias("SuccessfulLogons")]
     for name, expr in sources.items():
         value = F.when(F.col("ok"), expr)
         if approximate:
-            aggs.append(F.approx_count_distinct(value, rsd).cast("long").alias(name))
+            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k))
+            aggs.append(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
         else:
             aggs.append(F.count_distinct(value).cast("long").alias(name))
     return rows.groupBy("DstDomain", "DstUser", "Date").agg(*aggs)
