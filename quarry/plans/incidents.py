@@ -57,6 +57,11 @@ def usable_questions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return good, bad
 
 
+def incident_question_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that get no retrieval because their embedding is unusable."""
+    return usable_questions(spark, data_dir)[1]
+
+
 def incident_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four nearest documents of every question by cosine similarity."""
     good, _ = usable_questions(spark, data_dir)

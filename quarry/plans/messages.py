@@ -198,6 +198,11 @@ def message_csv_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_message_files(spark, data_dir)[0]
 
 
+def message_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfinished tails of the raw message files (no line break, or an open quote)."""
+    return decoded_message_files(spark, data_dir)[1]
+
+
 def ingest_all(export: DataFrame, file_rows: DataFrame, output: str | None = None) -> DataFrame:
     """Export rows and file rows as one labelled table without repeats: of rows
     with equal label and text, the first by (export before file, source id,
