@@ -17,7 +17,7 @@ from quarry.functions.hashing import fast_uniform
 from quarry.functions.numeric import WHITE_SPACE
 from quarry.functions.text import code_points
 from quarry.operators.ordering import with_position
-from quarry.session import shared_dir
+from quarry.session import cut_lineage, shared_dir
 
 WINDOW = 8
 ORDER = 4
@@ -95,7 +95,8 @@ def generate_words(windows: DataFrame, model: DataFrame, n_words: int, length: i
     words = (spark.range(n_words).withColumnRenamed("id", "word_id").crossJoin(F.broadcast(total))
                   .withColumn("_i", F.floor(fast_uniform(F.col("word_id"), F.lit(seed), F.lit(-1)) * F.col("_w")))
                   .join(positioned.select("_i", F.col("window").alias("text")), "_i")
-                  .select("word_id", "text")).checkpoint()
+                  .select("word_id", "text"))
+    words = cut_lineage(words)
     totals = model.groupBy("context").agg(F.sum("n").alias("total"))
     cum = _intervals(model)
     for step in range(length):
@@ -110,8 +111,8 @@ def generate_words(windows: DataFrame, model: DataFrame, n_words: int, length: i
         nxt = (target.join(cum, "context")
                      .where((F.col("lo") <= F.col("_t")) & (F.col("_t") < F.col("hi")))
                      .select("word_id", "next_char"))
-        words = (words.join(nxt, "word_id")
-                      .select("word_id", F.concat("text", "next_char").alias("text"))).checkpoint()
+        words = cut_lineage(words.join(nxt, "word_id")
+                                 .select("word_id", F.concat("text", "next_char").alias("text")))
     return words.select("word_id", F.regexp_replace("text", f"[{WHITE_SPACE}]", "").alias("word"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.hashing import fast_uniform
-from quarry.session import shared_dir
+from quarry.session import cut_lineage, shared_dir
 
 EULER_GAMMA = 0.5772156649015329
 NODE_SCHEMA = T.StructType([
@@ -107,13 +107,16 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key: str = "row_id"
             Window.partitionBy("tree").orderBy("_u", key)))
         # The sample is small (trees x psi rows); a reliable checkpoint both
         # reuses it for the size check and cuts its lineage.
-        sample = ranked.where(F.col("_r") <= psi).drop("_r").checkpoint()
+        sample = cut_lineage(ranked.where(F.col("_r") <= psi).drop("_r"))
         full = sample.groupBy("tree").count().where(F.col("count") >= psi).count()
         if full == trees or rate >= 1.0:
             break
         rate = min(1.0, rate * 2)
-    return (sample.select("tree", key, *features)
-                  .groupBy("tree").applyInPandas(_grow(features, key, seed), NODE_SCHEMA))
+    nodes = (sample.select("tree", key, *features)
+                   .groupBy("tree").applyInPandas(_grow(features, key, seed), NODE_SCHEMA))
+    # The node table is small (at most 2 * psi - 1 rows per tree) and is read by
+    # every scoring job; keep it rather than growing the trees again.
+    return cut_lineage(nodes)
 
 
 def score_isolation_forest(df: DataFrame, forest: DataFrame, features: list[str],

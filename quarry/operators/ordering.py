@@ -4,7 +4,13 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
 partition.  Instead the rows are range-partitioned and sorted, each row gets its
 index inside its partition, and a tiny table of per-partition counts (one row
 per partition, so its size is bounded by the partition count, not the data)
-turns those indices into global positions."""
+turns those indices into global positions.
+
+The sorted rows are persisted before they are read twice (for the counts and
+for the positions).  Spark samples range boundaries afresh for every separate
+evaluation of a range shuffle, so two evaluations could cut the partitions
+differently; reading one materialisation keeps indices and counts consistent,
+and a lost cached block is rebuilt from the same shuffle."""
 
 from __future__ import annotations
 
@@ -26,7 +32,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
-                    .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+                    .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).persist())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_part",

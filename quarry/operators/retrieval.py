@@ -55,14 +55,23 @@ def duplicate_vectors(docs: DataFrame, key: str = "doc_id", vec: str = "vector")
                 .select(key, "group_id", F.col("group_size").cast("long")))
 
 
-def hashed_term_vector(text: Column, dim: int = DIM) -> Column:
+def hashed_term_vectors(df: DataFrame, keys: list[str], text: str, dim: int = DIM,
+                        out: str = "vector") -> DataFrame:
     """Offline text encoder: counts of lower-cased letter/digit runs hashed into
     ``dim`` buckets (md5 of the term, first eight hex digits, modulo dim).
-    Lexical, not semantic; case and term order do not matter."""
-    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
-    buckets = F.transform(terms, lambda t: hash_bucket(t, dim))
-    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                       lambda b: F.size(F.filter(buckets, lambda x: x == b)).cast("float"))
+    Lexical, not semantic; case and term order do not matter.
+
+    Terms are exploded and counted per (row, bucket) with ordinary aggregates,
+    which stay in generated code; a row without terms keeps a zero vector."""
+    terms = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"([\p{L}\p{Nd}]+)"), 1)
+    flat = df.select(*keys, F.explode_outer(terms).alias("_t"))
+    counted = (flat.withColumn("_b", hash_bucket(F.col("_t"), dim).cast("int"))
+                   .groupBy(*keys, "_b").agg(F.count("_t").alias("_n")))
+    per_row = counted.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("_b").isNotNull(), F.struct("_b", "_n")))).alias("_m"))
+    vector = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
+                         lambda b: F.coalesce(F.col("_m")[b], F.lit(0)).cast("float"))
+    return per_row.select(*keys, vector.alias(out))
 
 
 def _topk_cell(k: int):

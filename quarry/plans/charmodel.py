@@ -14,7 +14,8 @@ OVERSAMPLE_ROWS, WORDS_PER_ROW = 500, 8
 
 def spam_training_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_messages(spark, data_dir)
-    return split.where((F.col("labels") == 1) & (F.col("split") == "train")).select("msg_id", "message")
+    # Read by several stages of each job (vocabulary, windows, counts).
+    return split.where((F.col("labels") == 1) & (F.col("split") == "train")).select("msg_id", "message").persist()
 
 
 def spam_char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

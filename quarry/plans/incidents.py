@@ -45,8 +45,7 @@ def text_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("incident").alias("source"), F.col("doc_id").alias("id"),
         F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
                  F.coalesce("incident_response_steps", F.lit(""))).alias("text"))
-    both = q.unionByName(d)
-    return both.select("source", "id", rt.hashed_term_vector(F.col("text")).alias("vector"))
+    return rt.hashed_term_vectors(q.unionByName(d), ["source", "id"], "text")
 
 
 def usable_questions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -98,9 +97,10 @@ def answer_questions(questions: DataFrame, kb: DataFrame, k: int = TOP_K,
     hashed-term encoder instead of using their stored vectors."""
     docs, _ = rt.load_vectors(kb)
     if encode_text:
-        docs = docs.withColumn("vector", rt.hashed_term_vector(
-            F.concat(F.coalesce("incident", F.lit("")), F.lit(" "), F.coalesce("incident_response_steps", F.lit("")))))
-        qv = questions.select("question_id", rt.hashed_term_vector(F.col("prompt")).alias("vector"))
+        texts = docs.select("doc_id", F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
+                                               F.coalesce("incident_response_steps", F.lit(""))).alias("_text"))
+        docs = docs.drop("vector").join(rt.hashed_term_vectors(texts, ["doc_id"], "_text"), "doc_id")
+        qv = rt.hashed_term_vectors(questions, ["question_id"], "prompt")
     else:
         qv = (questions.where(rt.usable_vector_reason(F.col("prompt_embedding")).isNull())
                        .select("question_id", F.col("prompt_embedding").alias("vector")))

@@ -116,7 +116,9 @@ def hunt(daily: DataFrame, output: str | None = None, contamination: float = 0.0
     beside them (``<output>_forest``) for scoring new days later."""
     feats = lg.zscores(daily, keep=["SuccessfulLogons"])
     forest = fit_isolation_forest(feats, lg.FEATURES, n_trees=n_trees, sample_size=sample_size, seed=seed)
-    scored = score_isolation_forest(feats, forest, lg.FEATURES)
+    # Scores feed the quantile, the flags, the scaling and the projection; keep
+    # them rather than walking the forest once per use.
+    scored = score_isolation_forest(feats, forest, lg.FEATURES).persist()
     flagged = lg.flag_outliers(scored, contamination=contamination)
     kept = flagged.where(F.col("SuccessfulLogons") > 0)
     cols = [f"{c}_scaled" for c in lg.FEATURES]

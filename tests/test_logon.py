@@ -97,3 +97,10 @@ def test_rollup_refresh_is_idempotent(spark, scratch):
     assert again.count() == n
     exact = lg.daily_rollup(events)
     assert again.select(exact.columns).exceptAll(exact).count() == 0
+
+
+def test_positions_are_dense_when_branches_prune_differently(spark):
+    from quarry.operators.ordering import with_position
+    df = spark.range(5000).select((F.col("id") * 7 % 5000).alias("k"), F.lit("x").alias("pad"))
+    pos = with_position(df, [F.col("k")], "p").select("p").collect()
+    assert sorted(r["p"] for r in pos) == list(range(5000))
