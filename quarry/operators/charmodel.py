@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions import scalar_row
 from quarry.functions.hashing import fast_uniform
 from quarry.functions.numeric import WHITE_SPACE
 from quarry.functions.text import code_points
@@ -48,12 +49,13 @@ def encode_windows(windows: DataFrame, vocab: DataFrame, width: int = WINDOW,
     """One-hot cell indices: x_idx[i] = i V + idx(window[i]), y_idx = idx(next_char)."""
     size = vocab.count()
     if size <= MAP_LIMIT:
-        lookup = vocab.agg(F.map_from_entries(F.collect_list(F.struct("char", "idx"))).alias("_m"))
-        w = windows.crossJoin(F.broadcast(lookup))
+        lookup = scalar_row(vocab.agg(F.map_from_entries(F.collect_list(F.struct("char", "idx"))).alias("m")))["m"]
+        # The map becomes a column first: lambdas cannot hold subqueries.
+        w = windows.withColumn("_m", lookup)
         chars = code_points(F.col("window"))
         x = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                        lambda i: (i * F.lit(size) + F.element_at("_m", F.element_at(chars, i + 1))).cast("int"))
-        return w.select(*keys, x.alias("x_idx"), F.element_at("_m", F.col("next_char")).cast("int").alias("y_idx"))
+                        lambda i: (i * F.lit(size) + F.element_at(F.col("_m"), F.element_at(chars, i + 1))).cast("int"))
+        return w.select(*keys, x.alias("x_idx"), F.element_at(F.col("_m"), F.col("next_char")).cast("int").alias("y_idx"))
     flat = windows.select(*keys, "next_char", F.posexplode(code_points(F.col("window"))).alias("i", "char"))
     joined = flat.join(vocab, "char")
     x = joined.groupBy(*keys, "next_char").agg(
@@ -91,9 +93,9 @@ def generate_words(windows: DataFrame, model: DataFrame, n_words: int, length: i
     shared_dir(spark)
     usable = windows.where(F.col("window").rlike(f"[^{WHITE_SPACE}]")).select("msg_id", "pos", "window")
     positioned = with_position(usable, [F.col("msg_id"), F.col("pos")], "_i")
-    total = positioned.agg(F.count(F.lit(1)).alias("_w"))
-    words = (spark.range(n_words).withColumnRenamed("id", "word_id").crossJoin(F.broadcast(total))
-                  .withColumn("_i", F.floor(fast_uniform(F.col("word_id"), F.lit(seed), F.lit(-1)) * F.col("_w")))
+    total = scalar_row(positioned.agg(F.count(F.lit(1)).alias("w")))["w"]
+    words = (spark.range(n_words).withColumnRenamed("id", "word_id")
+                  .withColumn("_i", F.floor(fast_uniform(F.col("word_id"), F.lit(seed), F.lit(-1)) * total))
                   .join(positioned.select("_i", F.col("window").alias("text")), "_i")
                   .select("word_id", "text"))
     words = cut_lineage(words)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import scalar_row
 from quarry.functions.numeric import dampened_zscore, strip_space
 from quarry.operators.ordering import with_position
 
@@ -166,15 +167,13 @@ def exact_quantile(df: DataFrame, col: str, q: float, key: str) -> DataFrame:
     Exact at any size: the values are range-sorted once and only the two rows at
     the bracketing positions are kept; no single task holds the column."""
     values = df.select(F.col(col).alias("_v"), F.col(key).alias("_k"))
-    n = values.agg(F.count(F.lit(1)).alias("_n"))
+    n = scalar_row(values.agg(F.count(F.lit(1)).alias("n")))["n"]
     ranked = with_position(values, [F.col("_v").asc(), F.col("_k").asc()], "_pos")
-    pos = F.lit(q) * (F.col("_n") - 1)
-    picked = (ranked.crossJoin(F.broadcast(n))
-                    .where((F.col("_pos") == F.floor(pos)) | (F.col("_pos") == F.ceil(pos)))
-                    .groupBy("_n")
+    pos = F.lit(q) * (n - 1)
+    picked = (ranked.where((F.col("_pos") == F.floor(pos)) | (F.col("_pos") == F.ceil(pos)))
                     .agg(F.min_by("_v", "_pos").alias("_lo"), F.max_by("_v", "_pos").alias("_hi"),
                          F.min("_pos").alias("_p")))
-    frac = F.lit(q) * (F.col("_n") - 1) - F.col("_p")
+    frac = pos - F.col("_p")
     return picked.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("threshold"))
 
 
@@ -182,12 +181,9 @@ def flag_outliers(scored: DataFrame, raw_col: str = "raw_score", key: str = "row
                   contamination: float = 0.01) -> DataFrame:
     """Shift scores by their (1 - contamination) quantile: score = raw - threshold,
     anomaly = -1 when score > 0 else 1.  Ties at the threshold are not flagged."""
-    threshold = exact_quantile(scored, raw_col, 1.0 - contamination, key)
-    score = F.col(raw_col) - F.col("threshold")
-    return (scored.crossJoin(F.broadcast(threshold))
-                  .withColumn("score", score)
-                  .withColumn("anomaly", F.when(F.col("score") > 0, F.lit(-1)).otherwise(F.lit(1)))
-                  .drop("threshold"))
+    threshold = scalar_row(exact_quantile(scored, raw_col, 1.0 - contamination, key))["threshold"]
+    return (scored.withColumn("score", F.col(raw_col) - threshold)
+                  .withColumn("anomaly", F.when(F.col("score") > 0, F.lit(-1)).otherwise(F.lit(1))))
 
 
 def approx_outlier_threshold(scored: DataFrame, raw_col: str = "raw_score",
@@ -195,12 +191,11 @@ def approx_outlier_threshold(scored: DataFrame, raw_col: str = "raw_score",
     """Approximate (1 - contamination) quantile from a mergeable sketch
     (``percentile_approx``; rank error at most n / accuracy), with the exact
     number of rows strictly above it and the exact row count."""
-    threshold = scored.agg(F.percentile_approx(raw_col, 1.0 - contamination, accuracy)
-                           .alias("threshold"))
-    return (scored.crossJoin(F.broadcast(threshold))
-                  .groupBy("threshold")
-                  .agg(F.count_if(F.col(raw_col) > F.col("threshold")).cast("long").alias("n_flagged"),
-                       F.count(F.lit(1)).cast("long").alias("n_rows")))
+    threshold = scalar_row(scored.agg(F.percentile_approx(raw_col, 1.0 - contamination, accuracy)
+                                      .alias("threshold")))["threshold"]
+    return scored.agg(threshold.alias("threshold"),
+                      F.count_if(F.col(raw_col) > threshold).cast("long").alias("n_flagged"),
+                      F.count(F.lit(1)).cast("long").alias("n_rows"))
 
 
 def top_flagged(flagged: DataFrame, k: int = 5) -> DataFrame:
@@ -227,15 +222,14 @@ def stand_in_raw_score(features: DataFrame) -> Column:
 def standard_scale(df: DataFrame, cols: list[str], suffix: str = "_scaled") -> DataFrame:
     """(x - mean) / population deviation per column, 0 for a constant column.
     One aggregate pass; the one-row statistics are broadcast back."""
-    stats = df.agg(*[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_pop(c).alias(f"_s_{i}") for i, c in enumerate(cols)])
-    out = df.crossJoin(F.broadcast(stats))
+    stats = scalar_row(df.agg(*[F.avg(c).alias(f"_m_{i}") for i, c in enumerate(cols)],
+                              *[F.stddev_pop(c).alias(f"_s_{i}") for i, c in enumerate(cols)]))
+    scaled = {}
     for i, c in enumerate(cols):
-        s = F.col(f"_s_{i}")
-        out = out.withColumn(f"{c}{suffix}",
-                             F.when(s.isNull() | (s == 0), F.lit(0.0))
-                              .otherwise((F.col(c) - F.col(f"_m_{i}")) / s))
-    return out.drop(*[f"_m_{i}" for i in range(len(cols))], *[f"_s_{i}" for i in range(len(cols))])
+        s = stats[f"_s_{i}"]
+        scaled[f"{c}{suffix}"] = (F.when(s.isNull() | (s == 0), F.lit(0.0))
+                                   .otherwise((F.col(c) - stats[f"_m_{i}"]) / s))
+    return df.withColumns(scaled)
 
 
 def anomaly_label(flag: Column, domain: Column, user: Column) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import scalar_row
 from quarry.functions import text as tx
 from quarry.functions.hashing import uniform_draw
 from quarry.functions.numeric import strip_space
@@ -51,7 +52,7 @@ def describe_columns(raw: DataFrame, columns: list[str]) -> DataFrame:
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("best"))
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _i int")
     out = names.join(stats, "column_name", "left")
-    return (out.orderBy("_i")
+    return (out
                .select("column_name",
                        F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                        F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"),
@@ -73,9 +74,8 @@ def null_counts(raw: DataFrame) -> DataFrame:
 def class_balance(df: DataFrame, label: str = "labels") -> DataFrame:
     """Rows per class and their share in percent, rounded to two places."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).cast("long").alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-                  .select(label, "n", F.round(F.lit(100.0) * F.col("n") / F.col("_total"), 2).alias("pct")))
+    total = scalar_row(counts.agg(F.sum("n").alias("total")))["total"]
+    return counts.select(label, "n", F.round(F.lit(100.0) * F.col("n") / total, 2).alias("pct"))
 
 
 def text_profile(df: DataFrame, text: str = "message") -> DataFrame:
@@ -88,13 +88,14 @@ def text_profile(df: DataFrame, text: str = "message") -> DataFrame:
         tx.symbol_repetition(t).alias("symbol_repetition"), tx.digit_ratio(t).alias("digit_ratio"))
 
 
-def _bin_edges(df: DataFrame, features: list[str]) -> DataFrame:
-    return df.agg(*[F.min(F.col(f).cast("double")).alias(f"_lo_{i}") for i, f in enumerate(features)],
-                  *[F.max(F.col(f).cast("double")).alias(f"_hi_{i}") for i, f in enumerate(features)])
+def _bin_edges(df: DataFrame, features: list[str]) -> Column:
+    """Shared bin edges: each feature's minimum and maximum over all rows."""
+    return scalar_row(df.agg(*[F.min(F.col(f).cast("double")).alias(f"_lo_{i}") for i, f in enumerate(features)],
+                             *[F.max(F.col(f).cast("double")).alias(f"_hi_{i}") for i, f in enumerate(features)]))
 
 
-def _bin(i: int, feature: str, bins: int) -> Column:
-    lo, hi = F.col(f"_lo_{i}"), F.col(f"_hi_{i}")
+def _bin(edges: Column, i: int, feature: str, bins: int) -> Column:
+    lo, hi = edges[f"_lo_{i}"], edges[f"_hi_{i}"]
     x = F.col(feature).cast("double")
     raw = F.floor(F.lit(bins) * (x - lo) / (hi - lo))
     return F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
@@ -104,12 +105,11 @@ def histograms_by_class(df: DataFrame, features: list[str], label: str = "labels
                         bins: int = 10) -> DataFrame:
     """Bin counts per feature and class on equal-width bins shared by all classes."""
     edges = _bin_edges(df, features)
-    binned = df.crossJoin(F.broadcast(edges))
     cells = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), _bin(i, f, bins).alias("bin"),
-                 F.col(f"_lo_{i}").alias("lo"), F.col(f"_hi_{i}").alias("hi"))
+        F.struct(F.lit(f).alias("feature"), _bin(edges, i, f, bins).alias("bin"),
+                 edges[f"_lo_{i}"].alias("lo"), edges[f"_hi_{i}"].alias("hi"))
         for i, f in enumerate(features)]))
-    long = binned.select(F.col(label), cells.alias("c")).select(label, "c.*")
+    long = df.select(F.col(label), cells.alias("c")).select(label, "c.*")
     counts = long.groupBy("feature", label, "bin", "lo", "hi").agg(F.count(F.lit(1)).cast("long").alias("n"))
     width = (F.col("hi") - F.col("lo")) / F.lit(bins)
     return counts.select("feature", label, "bin",
@@ -121,8 +121,7 @@ def pair_density(df: DataFrame, features: list[str], label: str = "labels", bins
     """2-D bin counts for every unordered feature pair and class; each row is
     binned once and then fanned out to its 15 pairs."""
     edges = _bin_edges(df, features)
-    binned = df.crossJoin(F.broadcast(edges)).select(
-        F.col(label), *[_bin(i, f, bins).alias(f"_b{i}") for i, f in enumerate(features)])
+    binned = df.select(F.col(label), *[_bin(edges, i, f, bins).alias(f"_b{i}") for i, f in enumerate(features)])
     pairs = []
     for i in range(len(features)):
         for j in range(i + 1, len(features)):

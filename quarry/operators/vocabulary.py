@@ -8,9 +8,10 @@ join of tokens with the dictionary."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions import scalar_row
 from quarry.functions.text import ascii_alnum_tokens
 
 
@@ -43,13 +44,11 @@ def spelling_map(tokens: DataFrame, dictionary: DataFrame, max_edits: int = 2) -
     ``levenshtein``.  Tokens longer than the longest word plus ``max_edits``
     cannot have a candidate and are skipped exactly."""
     words = dictionary.select("word", "freq").where(F.col("word").isNotNull())
-    longest = words.agg(F.max(F.length("word")).alias("_maxlen"))
+    longest = scalar_row(words.agg(F.max(F.length("word")).alias("n")))["n"]
     unknown = (tokens.select(F.col("token")).distinct()
                      .where(F.col("token").rlike("^[a-z]+$"))
                      .join(words, F.col("token") == F.col("word"), "left_anti")
-                     .crossJoin(F.broadcast(longest))
-                     .where(F.length("token") <= F.col("_maxlen") + max_edits)
-                     .drop("_maxlen"))
+                     .where(F.length("token") <= longest + max_edits))
     token_vars = unknown.select("token", F.explode(deletion_variants("token", max_edits)).alias("variant"))
     word_vars = words.select("word", "freq", F.explode(deletion_variants("word", max_edits)).alias("variant"))
     pairs = (token_vars.join(word_vars, "variant")
@@ -141,22 +140,22 @@ def top_terms(df: DataFrame, k: int = 30, label: str = "labels", tokens: str = "
                   .where(F.col("rank") <= k).select(label, "rank", "token", "n"))
 
 
-def majority_label(df: DataFrame, label: str = "labels") -> DataFrame:
-    """One row ``_major``: the class with more rows, the smaller label on a tie."""
+def majority_label(df: DataFrame, label: str = "labels") -> Column:
+    """The class with more rows (the smaller label on a tie), as a scalar."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col(label).alias("l")))
-                      .getField("l").alias("_major"))
+    best = counts.agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col(label).alias("l")))
+                      .getField("l").alias("major"))
+    return scalar_row(best)["major"]
 
 
 def token_frequency(df: DataFrame, label: str = "labels", tokens: str = "tokens") -> DataFrame:
     """Occurrences and relative frequency of each token in the majority class."""
     major = majority_label(df, label)
-    rows = df.crossJoin(F.broadcast(major)).where(F.col(label) == F.col("_major"))
+    rows = df.where(F.col(label) == major)
     counts = rows.select(F.explode(tokens).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).cast("long").alias("n"))
-    total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "token", "n", (F.col("n") / F.col("_total")).alias("freq"))
+    total = scalar_row(counts.agg(F.sum("n").alias("total")))["total"]
+    return counts.select("token", "n", (F.col("n") / total).alias("freq"))
 
 
 def majority_token_checks(df: DataFrame, max_freq: float = 0.3, label: str = "labels",
@@ -165,7 +164,7 @@ def majority_token_checks(df: DataFrame, max_freq: float = 0.3, label: str = "la
     corpus) and ``all_rare`` (every token's majority frequency <= max_freq; an
     unseen token counts as 0).  Both are true for an empty list."""
     major = majority_label(df, label)
-    tagged = df.crossJoin(F.broadcast(major)).withColumn("_is_major", F.col(label) == F.col("_major"))
+    tagged = df.withColumn("_is_major", F.col(label) == major)
     minority_vocab = (tagged.where(~F.col("_is_major")).select(F.explode(tokens).alias("token"))
                             .distinct().withColumn("_in", F.lit(True)))
     freqs = token_frequency(df, label, tokens).select("token", "freq")
