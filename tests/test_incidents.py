@@ -58,3 +58,15 @@ def test_answering_end_to_end(spark):
     rows = out.collect()
     assert len(rows) > 0 and all(r["error"] is None for r in rows)
     assert all(r["answer"].startswith("Recommendation:") for r in rows if r["n_hits"] > 0)
+
+
+def test_answering_with_text_encoder(spark):
+    from quarry.sources.tables import read_table
+    q = read_table(spark, SF_MID, "kb_questions")
+    kb = read_table(spark, SF_MID, "kb_incidents")
+    out = plans.answer_questions(q, kb, k=2, encode_text=True)
+    rows = out.collect()
+    assert len(rows) == q.count()
+    assert all(r["n_hits"] <= 2 for r in rows)
+    # Every question with at least one term retrieves something lexical.
+    assert sum(1 for r in rows if r["n_hits"] == 2) > 0

@@ -114,3 +114,22 @@ def test_line_protocol_format(spark):
     pts = pts.withColumn("time", F.to_timestamp(F.lit("1970-01-01 00:00:01")))
     line = sn.line_protocol(pts).first()["line"]
     assert line == "water_samples ph=6.5,Solids=20000.25 1000000000"
+
+
+def test_points_replay_and_line_files(spark, scratch):
+    topic = spark.read.schema(SCHEMAS["water_topic"]).parquet(f"{SF_SMALL}/water_topic.parquet")
+    clean = sn.clean_records(topic.where(F.col("topic") == "water-raw"))
+    from quarry.sources.topics import as_records
+    recs = as_records(clean, "water-clean", F.col("json"), F.col("partition"), F.col("offset"), F.col("timestamp"))
+    target = f"{scratch}/points"
+    sinks.write_points_batch(recs, 0, target)
+    sinks.write_points_batch(recs, 0, target)          # the same batch replayed
+    pts = sinks.read_points(spark, target)
+    assert pts.count() == clean.count()
+    assert pts.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    row = pts.orderBy("offset").first()
+    assert set(row["fields"]) <= set(SENSOR_FIELDS) and row["measurement"] == "water_samples"
+    plans.write_line_protocol(pts, f"{scratch}/lines")
+    lines = spark.read.text(f"{scratch}/lines")
+    assert lines.count() == clean.count()
+    assert lines.where(~F.col("value").rlike(r"^water_samples [A-Za-z_]+=[-0-9.E]+(,[A-Za-z_]+=[-0-9.E]+)* [0-9]+$")).count() == 0
