@@ -74,6 +74,27 @@ def hashed_term_vectors(df: DataFrame, keys: list[str], text: str, dim: int = DI
     return per_row.select(*keys, vector.alias(out))
 
 
+def embed_text(df: DataFrame, keys: list[str], text: str,
+               encoder: Callable[[list[str]], list[list[float]]] | None = None,
+               dim: int = DIM, out: str = "vector") -> DataFrame:
+    """Embed a text column.  With ``encoder`` (a function from a batch of texts
+    to a batch of vectors, for example a client of a hosted sentence encoder)
+    the calls run inside the tasks on Arrow batches; without it the offline
+    hashed-term encoder is used."""
+    if encoder is None:
+        return hashed_term_vectors(df, keys, text, dim, out)
+    key_fields = [df.schema[k] for k in keys]
+    schema = T.StructType(key_fields + [T.StructField(out, T.ArrayType(T.FloatType()))])
+
+    def run(batches):
+        for pdf in batches:
+            vectors = encoder([t if t is not None else "" for t in pdf[text].tolist()])
+            yield pd.DataFrame({**{k: pdf[k] for k in keys},
+                                out: [np.asarray(v, dtype=np.float32).tolist() for v in vectors]})
+
+    return df.select(*keys, text).mapInPandas(run, schema)
+
+
 def _topk_cell(k: int):
     def score(qs: pd.DataFrame, ds: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or ds.empty:
