@@ -104,3 +104,32 @@ def test_positions_are_dense_when_branches_prune_differently(spark):
     df = spark.range(5000).select((F.col("id") * 7 % 5000).alias("k"), F.lit("x").alias("pad"))
     pos = with_position(df, [F.col("k")], "p").select("p").collect()
     assert sorted(r["p"] for r in pos) == list(range(5000))
+
+
+def test_hot_account_matches_pandas(spark):
+    import numpy as np
+    import pandas as pd
+    rng = np.random.default_rng(3)
+    n = 3000
+    # Made-up daily rows: account ("CORP", "svc") holds a third of them.
+    users = np.where(np.arange(n) % 3 == 0, "svc", np.char.add("u", (np.arange(n) % 97).astype(str)))
+    fails = rng.poisson(2, n).astype(float)
+    fails[rng.random(n) < 0.05] = np.nan
+    pdf = pd.DataFrame({"row_id": np.arange(n), "DstDomain": "CORP", "DstUser": users,
+                        "FailedLogons": fails})
+    rows = [(int(r.row_id), r.DstDomain, r.DstUser, dt.date(2026, 3, 1), None if np.isnan(r.FailedLogons) else int(r.FailedLogons),
+             1, 1, 1, 1, 1, None) for r in pdf.itertuples()]
+    daily = spark.createDataFrame(rows, SCHEMAS["logon_daily"]).repartition(7)
+    got = {r["row_id"]: r["FailedLogons_zscore"] for r in lg.zscores(daily).collect()}
+    filled = pdf.FailedLogons.fillna(0)
+    mean = filled.groupby(pdf.DstUser).transform("mean")
+    std = filled.groupby(pdf.DstUser).transform("std")
+    for i in range(n):
+        v, m, s = pdf.FailedLogons[i], mean[i], std[i]
+        if np.isnan(v):
+            want = 0.0
+        elif np.isnan(s) or s == 0:
+            want = 0.0 if v == 0 else np.log10(v + 1)
+        else:
+            want = np.log10(1 + max(0.0, (v - m) / s))
+        assert abs(got[i] - want) < 1e-9, (i, got[i], want)
