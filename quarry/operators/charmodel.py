@@ -6,7 +6,8 @@ contexts never cross a message.  Generation walks all words one character at a
 time with two joins per step (longest known context, then the next character
 whose cumulative-count interval holds the draw); each step's result is
 checkpointed to the shared folder, so lineage stays short and survives the loss
-of an executor."""
+of an executor.  The cut is needed at every step: each step reads the previous
+words twice, so uncut steps would be recomputed twice per level."""
 
 from __future__ import annotations
 
