@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import scalar_row
 from quarry.functions.numeric import dampened_zscore, strip_space
+from quarry.functions.timeutil import utc_date
 from quarry.operators.ordering import with_position
 
 ACCOUNT = ["DstDomain", "DstUser"]
@@ -40,7 +41,7 @@ def _daily_keys(events: DataFrame) -> DataFrame:
                 "event_id",
                 F.upper(strip_space(F.col("TargetDomainName"))).alias("DstDomain"),
                 user.alias("DstUser"),
-                F.to_date(F.col("TimeGenerated")).alias("Date"),
+                utc_date(F.col("TimeGenerated")).alias("Date"),
                 (F.col("EventID") == SUCCESS).alias("ok"),
                 "Computer", "IpAddress", "WorkstationName")
             .where(F.col("DstUser").isNotNull() & (F.col("DstUser") != "") & (F.col("DstUser") != "-")))
@@ -88,7 +89,7 @@ def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int
 def touched_dates(events: DataFrame, ingested_since) -> DataFrame:
     """Days that received an event (possibly a late one) at or after ``ingested_since``."""
     return (events.where(F.col("ingested_at") >= F.lit(ingested_since))
-                  .select(F.to_date("TimeGenerated").alias("Date")).distinct())
+                  .select(utc_date(F.col("TimeGenerated")).alias("Date")).distinct())
 
 
 def refresh_daily_rollup(events: DataFrame, target: str, ingested_since=None) -> DataFrame:
@@ -102,7 +103,7 @@ def refresh_daily_rollup(events: DataFrame, target: str, ingested_since=None) ->
     scope = events
     if ingested_since is not None:
         days = touched_dates(events, ingested_since)
-        scope = (events.withColumn("Date", F.to_date("TimeGenerated"))
+        scope = (events.withColumn("Date", utc_date(F.col("TimeGenerated")))
                        .join(days, "Date", "left_semi").drop("Date"))
     rollup = daily_rollup(scope)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

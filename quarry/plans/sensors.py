@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.timeutil import utc_date
 from quarry.operators.ordering import with_position
 from quarry.session import scratch_path
 from quarry.sources.tables import SENSOR_FIELDS, read_table, table_path
@@ -113,7 +114,7 @@ def sensor_timeseries_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_line_protocol(pts: DataFrame, target: str) -> None:
     """Bulk-load files: line-protocol text partitioned by date."""
-    lines = sn.line_protocol(pts).join(pts.select("partition", "offset", F.to_date("time").alias("date")),
+    lines = sn.line_protocol(pts).join(pts.select("partition", "offset", utc_date(F.col("time")).alias("date")),
                                        ["partition", "offset"])
     lines.select("line", "date").write.mode("overwrite").partitionBy("date").text(target)
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.tables import SENSOR_FIELDS
 from quarry.sources.topics import RECORD_COLUMNS, as_records, read_topic, stream_topic
+from quarry.functions.timeutil import utc_date
 from quarry.streaming import sensor as sn
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -82,7 +83,7 @@ def write_points_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     that batch's earlier output on replay."""
     _dynamic_overwrite(batch.sparkSession)
     pts = sn.points(_clean_fields(batch))
-    (pts.withColumn("date", F.to_date("time")).withColumn("batch_id", F.lit(batch_id))
+    (pts.withColumn("date", utc_date(F.col("time"))).withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite").partitionBy("date", "batch_id").parquet(target))
 
 

@@ -133,3 +133,13 @@ def test_hot_account_matches_pandas(spark):
         else:
             want = np.log10(1 + max(0.0, (v - m) / s))
         assert abs(got[i] - want) < 1e-9, (i, got[i], want)
+
+
+def test_rollup_dates_are_utc_in_any_session_zone(spark):
+    before = plans.logon_daily_rollup(spark, SF_MID).select("Date").distinct().collect()
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        after = plans.logon_daily_rollup(spark, SF_MID).select("Date").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(before) == sorted(after)
