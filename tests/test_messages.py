@@ -34,6 +34,8 @@ CASES = [
     ("rare_token_rows", ["msg_id"]),
     ("message_split", ["msg_id"]),
     ("message_shuffle", ["msg_id"]),
+    ("token_style_ratios", ["msg_id"]),
+    ("majority_downsample", ["msg_id"]),
     ("binary_evaluation", ["n"]),
     ("classification_report", ["row_label"]),
 ]
