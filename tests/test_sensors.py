@@ -22,6 +22,7 @@ from .conftest import SF_MID, SF_SMALL, assert_frames_match, duck_over
     ("acidic_sample_filter", ["reading_id"]),
     ("water_readings_typed", ["reading_id"]),
     ("sensor_sequence_ids", ["reading_id"]),
+    ("sensor_feed_publish", ["topic", "offset"]),
 ])
 def test_matches_reference_sql(spark, name, key):
     got = getattr(plans, name)(spark, SF_MID)
