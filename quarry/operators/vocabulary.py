@@ -118,6 +118,13 @@ def preprocess(messages: DataFrame, dictionary: DataFrame, lowercase: bool = Tru
     return apply_token_map(toks, preprocess_map(toks, dictionary), "tokens", key)
 
 
+def save_tokens(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write a token table as Parquet (token lists stay arrays) and return it
+    read back, so later jobs start from the stored table."""
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def corpus_sizes(df: DataFrame, label: str = "labels", tokens: str = "tokens") -> DataFrame:
     """Messages, tokens (with repeats) and distinct tokens per class."""
     msgs = df.groupBy(label).agg(F.count(F.lit(1)).cast("long").alias("n_messages"),

@@ -108,7 +108,8 @@ def sensor_timeseries_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned samples stored as water_samples points by a consumer of the clean topic."""
     work = scratch_path(spark, "points")
     clean, _ = run_cleaner(spark, table_path(data_dir, "water_topic"), work)
-    sinks.drain(sinks.start_points_sink(spark, clean, f"{work}/points", f"{work}/checkpoints/points"))
+    sinks.drain(sinks.start_points_sink(spark, clean, f"{work}/points", f"{work}/checkpoints/points",
+                                        lines=f"{work}/lines"))
     return sinks.read_points(spark, f"{work}/points")
 
 

@@ -78,19 +78,28 @@ def _clean_fields(records: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset", "timestamp", *SENSOR_FIELDS)
 
 
-def write_points_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+def write_points_batch(batch: DataFrame, batch_id: int, target: str, lines: str | None = None) -> None:
     """Points of one micro-batch into ``date=/batch_id=`` partitions, replacing
-    that batch's earlier output on replay."""
+    that batch's earlier output on replay.  With ``lines`` the same points are
+    also written there as line-protocol text files for bulk loading, under the
+    same partitioning and with the same replay rule."""
     _dynamic_overwrite(batch.sparkSession)
-    pts = sn.points(_clean_fields(batch))
-    (pts.withColumn("date", utc_date(F.col("time"))).withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").partitionBy("date", "batch_id").parquet(target))
+    pts = (sn.points(_clean_fields(batch))
+             .withColumn("date", utc_date(F.col("time"))).withColumn("batch_id", F.lit(batch_id)))
+    pts.write.mode("overwrite").partitionBy("date", "batch_id").parquet(target)
+    if lines:
+        written = batch.sparkSession.read.parquet(target).where(F.col("batch_id") == batch_id)
+        (sn.line_protocol(written).join(written.select("partition", "offset", "date", "batch_id"),
+                                        ["partition", "offset"])
+           .select("line", "date", "batch_id")
+           .write.mode("overwrite").partitionBy("date", "batch_id").text(lines))
 
 
 def start_points_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
-                      interval: str | None = None) -> StreamingQuery:
+                      interval: str | None = None, lines: str | None = None) -> StreamingQuery:
+    """Consume the clean topic into time-series points (and line files)."""
     src = stream_topic(spark, clean_path)
-    return _trigger(src.writeStream.foreachBatch(lambda b, i: write_points_batch(b, i, target))
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: write_points_batch(b, i, target, lines))
                     .option("checkpointLocation", checkpoint), interval).start()
 
 

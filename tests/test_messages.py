@@ -91,3 +91,10 @@ def test_spelling_and_token_map_on_made_up_rows(spark):
 def test_tokenizer_keeps_order_and_strips_non_ascii(spark):
     df = spark.createDataFrame([("Café au lait, x_y 42!",)], "t string")
     assert df.select(tx.ascii_alnum_tokens(F.col("t")).alias("k")).first()["k"] == ["caf", "au", "lait", "42"]
+
+
+def test_token_table_round_trip_keeps_arrays(spark, scratch):
+    toks = plans.message_preprocess(spark, SF_MID)
+    back = voc.save_tokens(toks, f"{scratch}/tokens")
+    assert dict(back.dtypes)["tokens"] == "array<string>"
+    assert back.exceptAll(toks).count() == 0 and back.count() == toks.count()

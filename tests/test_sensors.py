@@ -123,8 +123,9 @@ def test_points_replay_and_line_files(spark, scratch):
     from quarry.sources.topics import as_records
     recs = as_records(clean, "water-clean", F.col("json"), F.col("partition"), F.col("offset"), F.col("timestamp"))
     target = f"{scratch}/points"
-    sinks.write_points_batch(recs, 0, target)
-    sinks.write_points_batch(recs, 0, target)          # the same batch replayed
+    sinks.write_points_batch(recs, 0, target, lines=f"{scratch}/batch_lines")
+    sinks.write_points_batch(recs, 0, target, lines=f"{scratch}/batch_lines")   # the same batch replayed
+    assert spark.read.text(f"{scratch}/batch_lines").count() == clean.count()
     pts = sinks.read_points(spark, target)
     assert pts.count() == clean.count()
     assert pts.groupBy("partition", "offset").count().where("count > 1").count() == 0
