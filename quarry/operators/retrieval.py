@@ -189,17 +189,26 @@ GENERATION_PARAMS = {"temperature": 0.8, "top_p": 0.9, "top_k": 50, "max_new_tok
                      "repetition_penalty": 1.0, "echo": False, "cache": False}
 
 
-def extractive_generator(prompt: str, params: dict) -> str:
+def extractive_generator() -> Callable[[str, dict], str]:
     """Offline stand-in for a language model: recommends the response steps of the
     closest incident in the prompt's context and names it as the justification.
-    It reads only the prompt, like a hosted model would."""
+    It reads only the prompt, like a hosted model would.
+
+    Built as a closure so that it travels to the Python workers by value and
+    needs no import of this package there."""
     marker = "For the considered incident "
-    first = next((ln for ln in prompt.split("\n") if ln.startswith(marker)), None)
-    if first is None:
-        return "No documented incident matches this question; no recommendation can be given."
-    title, _, steps = first[len(marker):].partition(" it is recommended to do the following: ")
-    words = f"Recommendation: {steps.strip()} Justification: this follows the response to the closest documented incident, '{title.strip()}'."
-    return " ".join(words.split(" ")[: params.get("max_new_tokens", 250)])
+    joiner = " it is recommended to do the following: "
+
+    def answer(prompt: str, params: dict) -> str:
+        first = next((ln for ln in prompt.split("\n") if ln.startswith(marker)), None)
+        if first is None:
+            return "No documented incident matches this question; no recommendation can be given."
+        title, _, steps = first[len(marker):].partition(joiner)
+        text = (f"Recommendation: {steps.strip()} Justification: this follows the response to the "
+                f"closest documented incident, '{title.strip()}'.")
+        return " ".join(text.split(" ")[: params.get("max_new_tokens", 250)])
+
+    return answer
 
 
 def generate_answers(prompts: DataFrame, generator: Callable[[str, dict], str] | None = None,
@@ -208,7 +217,7 @@ def generate_answers(prompts: DataFrame, generator: Callable[[str, dict], str] |
     """Call ``generator(prompt, params)`` for every prompt inside the tasks
     (Arrow batches through ``mapInPandas``).  A failure marks its own row with
     the error and leaves the others alone; each row records its time taken."""
-    gen = generator or extractive_generator
+    gen = generator or extractive_generator()
     settings = {**GENERATION_PARAMS, **(params or {})}
 
     def run(batches):
