@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import deal_runs, fetch_texts, pack_range, settle_copies, unpack_range, with_ranges
+from quarry.llm.repeats import (deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
+                                with_ranges)
 from quarry.llm.rolling import byte_units, merged
 from quarry.llm.suffixes import maximal_repeats
 from quarry.session import ship_package
@@ -35,24 +36,18 @@ def _later_occurrences(length: int, array_bytes: int):
         keys, docs, ranges = (table.column(c).to_numpy() for c in ("key", "doc_id", "range"))
         texts = table.column("text").to_pylist()
         begin, _ = unpack_range(ranges)
-        edges = np.concatenate((np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
-        filled = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-        out, row = [], 0
-        while row < len(texts):
-            # As many whole keys as fit one array, and at least one.
-            fits = np.searchsorted(filled, filled[row] + array_bytes, side="right") - 1
-            end = int(edges[max(np.searchsorted(edges, fits, side="right") - 1, np.searchsorted(edges, row, side="right"))])
-            group, text, offset, size = maximal_repeats(texts[row:end], length)
+        found = [(docs[:0], begin[:0], begin[:0])]
+        for part in whole_keys(keys, np.array([len(t) for t in texts], dtype=np.int64), array_bytes):
+            group, text, offset, size = maximal_repeats(texts[part], length)
             if len(group):
-                doc, start = docs[row + text], begin[row + text] + offset
+                doc, start = docs[part][text], begin[part][text] + offset
                 order = np.lexsort((start, doc, group))
                 group, doc, start, size = group[order], doc[order], start[order], size[order]
                 first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
                 first = np.repeat(first, np.diff(np.concatenate((first, [len(group)]))))
                 later = (doc != doc[first]) | (start != start[first])
-                out.append(pa.table({"doc_id": doc[later], "range": pack_range(start, start + size)[later]}))
-            row = end
-        return pa.concat_tables(out) if out else pa.table({"doc_id": docs[:0], "range": ranges[:0]})
+                found.append((doc[later], start[later], (start + size)[later]))
+        return union_ranges(found)  # nested repeats overlap
 
     return search
 

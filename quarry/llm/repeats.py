@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.rolling import Units, anchored_runs, prefix_sums, span_hashes, text_slices
+from quarry.llm.rolling import Units, anchored_runs, merged, prefix_sums, span_hashes, text_slices
 from quarry.session import scratch_path
 
 Unit = Callable[[np.ndarray, np.ndarray], Units]
@@ -128,6 +128,27 @@ def settle_copies(runs: DataFrame, same_document: bool) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def whole_keys(keys: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows sorted by key into parts of up to ``limit`` units.  No key is split,
+    so a part with a single key may be larger."""
+    edges = np.concatenate((np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]))
+    filled = np.concatenate(([0], np.cumsum(sizes)))
+    row = 0
+    while row < len(keys):
+        fits = np.searchsorted(filled, filled[row] + limit, side="right") - 1
+        end = int(edges[max(np.searchsorted(edges, fits, side="right") - 1, np.searchsorted(edges, row, side="right"))])
+        yield slice(row, end)
+        row = end
+
+
+def union_ranges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Rows (doc_id, range) for the union of each document's (id, start, end) ranges."""
+    doc, start, end = (np.concatenate(c) for c in zip(*found))
+    ids, doc = np.unique(doc, return_inverse=True)
+    start, end = merged((doc << 32) + start, (doc << 32) + end)
+    return pa.table({"doc_id": ids[start >> 32], "range": pack_range(start & 0xFFFFFFFF, end & 0xFFFFFFFF)})
+
+
 def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
     """Rows (bucket, key, doc_id, range, text) for the runs that have a key."""
     n = buckets_for(docs)
