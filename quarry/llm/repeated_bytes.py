@@ -76,6 +76,7 @@ def kept_parts(text: bytes, packed: np.ndarray) -> tuple[bytes, int, int]:
 
 
 def _each_kept(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, tuple[bytes, int, int]]]:
+    """(text, row, kept parts) of every document of a batch."""
     offsets, values = batch.column("_ranges"), np.zeros(0, dtype=np.int64)
     values = offsets.values.to_numpy() if len(offsets.values) else values
     bounds = offsets.offsets.to_numpy()
@@ -87,21 +88,22 @@ def _each_kept(batch: pa.RecordBatch) -> Iterator[tuple[bytes, int, tuple[bytes,
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``docs`` with repeated byte strings cut out of ``text``; other columns stay.
+    """``docs`` with repeated byte strings cut out of ``text``, and a column n_removed with
+    the number of bytes cut; other columns stay.
 
     A character that loses some of its bytes goes whole.  Null stays null.  ``docs``
     is read more than once and should come from a table."""
-    marked = mark_repeated_bytes(docs, length)
-    schema = marked.drop("_ranges").schema
+    names = [c for c in docs.columns if c != "n_removed"]
+    marked = mark_repeated_bytes(docs.select(names), length)
+    schema = docs.select(names).withColumn("n_removed", F.lit(0).cast("long")).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            kept = pa.array([k[0].decode("utf-8", "ignore") for _, _, k in _each_kept(batch)], pa.string())
-            kept = pa.array(kept.to_pylist(), pa.string(), mask=texts.is_null().to_numpy(zero_copy_only=False))
-            at = batch.schema.get_field_index("text")
-            batch = batch.set_column(at, pa.field("text", pa.string()), kept)
-            yield batch.select([f.name for f in schema])
+            cuts = [cut for _, _, cut in _each_kept(batch)]
+            absent = batch.column("text").is_null().to_numpy(zero_copy_only=False)
+            kept = np.array([c[0].decode("utf-8", "ignore") for c in cuts], dtype=object)
+            columns = [pa.array(kept, pa.string(), mask=absent) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([c[1] for c in cuts], pa.int64())], [*names, "n_removed"])
 
     return marked.mapInArrow(cut, schema)
 
