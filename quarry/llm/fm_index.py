@@ -43,12 +43,12 @@ class FMIndex:
         left = begin[text + 1] - 1 - np.arange(self.n)
         words = np.zeros(self.n, dtype=np.int64)
         words[left > 0] = texts
-        bits = max(1, int(words.max()).bit_length())
+        bits = int(words.max() + 1).bit_length()
         array = suffix_array(words, left, 1, bits, int(sizes.max(initial=1)))
         order = array.order
         self.prefix = np.zeros(self.n + 1, dtype=np.int64)  # with the suffix before; 0 at both ends
         self.prefix[1:-1] = common_prefixes(array, words, left, order[:-1], order[1:])
-        # Terminators sort last among all suffixes but are never searched for.
+        # Terminators sort last and are never searched for.
         self.counts = np.concatenate(([0], np.cumsum(np.bincount(words[left > 0], minlength=1 << bits))))
         before = np.where(order == begin[text[order]], 0, words[order - 1])
         self.tree = WaveletTree(before, bits)

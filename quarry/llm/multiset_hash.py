@@ -77,7 +77,7 @@ def in_order(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     places = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [i / places for i in range(1, places)], 0.2 / places)
-    at = Bucketizer(splits=[-float("inf"), *sorted(set(cuts)), float("inf")], inputCol="id", outputCol="place")
+    at = Bucketizer(splits=[-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")], inputCol="id", outputCol="place")
     placed = at.transform(docs.withColumn("id", F.col("doc_id").cast("double"))).drop("id")
     firsts = [r[1] for r in sorted(placed.groupBy("place").agg(F.min("doc_id")).collect())]
     used = [r[0] for r in sorted(placed.select("place").distinct().collect())] if firsts else []

@@ -136,7 +136,8 @@ def fit_quality(rows: DataFrame) -> QualityModel:
     kept back for calibration.  Without labels every score is 0.5."""
     moments = _summed(rows, lambda x, y: np.stack((x.sum(axis=0), (x ** 2).sum(axis=0), np.full(x.shape[1], len(x)))))
     if not len(moments):
-        return QualityModel(np.zeros(1), np.ones(1))
+        width = text_statistics(np.zeros(0, dtype=np.uint8), np.array([0, 0])).shape[1]
+        return QualityModel(np.zeros(width), np.ones(width))
     mean = moments[0] / moments[2]
     model = QualityModel(mean, np.sqrt(np.maximum(moments[1] / moments[2] - mean ** 2, 1e-8)))
 

@@ -20,8 +20,9 @@ class SuffixArray(NamedTuple):
     levels: dict[int, np.ndarray]
 
 
-def _ranked(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Dense ranks of ``values`` (below 2^bits), and the sorted order."""
+def _ranked(values: np.ndarray, bits: int, single: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Dense ranks of ``values`` (below 2^bits), and the sorted order.  Entries marked
+    in ``single`` share their rank with no other, even if their values are equal."""
     n = len(values)
     width = n.bit_length()
     if bits + width <= 63:  # value and position fit one integer, which sorts fastest
@@ -30,8 +31,12 @@ def _ranked(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     else:
         order = np.argsort(values, kind="stable")
         values = values[order]
+    new = values[1:] != values[:-1]
+    if single is not None:
+        alone = single[order]
+        new |= alone[1:] | alone[:-1]
     ranks = np.empty(n, dtype=np.int64)
-    ranks[order] = np.concatenate(([0], np.cumsum(values[1:] != values[:-1])))
+    ranks[order] = np.concatenate(([0], np.cumsum(new)))
     return ranks, order
 
 
@@ -39,15 +44,15 @@ def suffix_array(symbols: np.ndarray, left: np.ndarray, step: int, bits: int, lo
     """Sort all suffixes of the concatenated texts.
 
     ``left[i]``: symbols from i to the end of its text; each text is followed by
-    one terminator position, where it is 0.  The first sort takes ``step`` symbols
-    of ``bits`` bits at once; doubling goes on until ``longest`` is covered."""
+    one terminator position, where it is 0.  A terminator sorts after all symbols, which
+    must be below 2^bits - 1, and equals no other.  The first sort takes ``step``
+    symbols at once; doubling goes on until ``longest`` is covered."""
     n = len(symbols)
+    symbols = np.where(left == 0, (1 << bits) - 1, symbols).astype(np.int64)
     codes = np.zeros(n, dtype=np.int64)
     for i in range(step):
-        codes[:n - i] |= symbols[i:].astype(np.int64) << (bits * (step - 1 - i))
-    unique = left < step
-    codes[unique] = (1 << (bits * step)) + np.flatnonzero(unique)
-    ranks, order = _ranked(codes, bits * step + 1 if (1 << (bits * step)) > n else n.bit_length() + 1)
+        codes[:n - i] |= np.where(left[:n - i] >= i, symbols[i:], 0) << (bits * (step - 1 - i))
+    ranks, order = _ranked(codes, bits * step, left < step)
     levels, size = {step: ranks}, step
     while size < longest:
         width = n.bit_length()
@@ -97,7 +102,8 @@ def maximal_repeats(texts: list[bytes], shortest: int) -> tuple[np.ndarray, np.n
     owner = np.repeat(np.arange(len(texts)), sizes + 1)
     begin = np.concatenate(([0], np.cumsum(sizes + 1)))
     left = begin[owner + 1] - 1 - np.arange(len(data))
-    array = suffix_array(data, left, 5, 8, int(sizes.max()))
+    # UTF-8 has no byte 255, so that eight bits also hold the terminator.
+    array = suffix_array(data, left, 5, 8 if data.max() < 255 else 9, int(sizes.max()))
     at = array.order[left[array.order] >= shortest]
     none = np.zeros(0, dtype=np.int64)
     if len(at) < 2:
