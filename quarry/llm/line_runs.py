@@ -61,7 +61,7 @@ def mark_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     rows that repeat an id count as one document."""
     ship_package(docs.sparkSession)
     runs = settle_copies(deal_runs(docs, line_units, lines, 1, True), True)
-    found = fetch_texts(docs, runs, line_units).groupBy("bucket").applyInArrow(
+    found = fetch_texts(docs, runs, line_units, lines, 1).groupBy("bucket").applyInArrow(
         _later_windows(lines), "doc_id long, range long")
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 

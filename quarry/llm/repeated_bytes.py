@@ -60,8 +60,9 @@ def mark_repeated_bytes(docs: DataFrame, length: int = 100, gram: int | None = N
     repeat an id count as one document, so exact repeats of a row keep what the row
     keeps.  ``gram`` is the anchor length (a third of ``length`` by default)."""
     ship_package(docs.sparkSession)
-    runs = settle_copies(deal_runs(docs, byte_units, length, gram or max(1, length // 3), True), True)
-    texts = fetch_texts(docs, runs, byte_units)
+    gram = gram or max(1, length // 3)
+    runs = settle_copies(deal_runs(docs, byte_units, length, gram, True), True)
+    texts = fetch_texts(docs, runs, byte_units, length, gram)
     found = texts.groupBy("bucket").applyInArrow(_later_occurrences(length, array_bytes), "doc_id long, range long")
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 

@@ -61,8 +61,9 @@ def mark_repeated_words(docs: DataFrame, window: int = 50, gram: int | None = No
     that repeat an id count as one document.  ``gram`` is the anchor length in words
     (a third of the window by default)."""
     ship_package(docs.sparkSession)
-    runs = settle_copies(deal_runs(docs, word_units, window, gram or max(1, window // 3), False), False)
-    found = fetch_texts(docs, runs, word_units).groupBy("bucket").applyInArrow(
+    gram = gram or max(1, window // 3)
+    runs = settle_copies(deal_runs(docs, word_units, window, gram, False), False)
+    found = fetch_texts(docs, runs, word_units, window, gram).groupBy("bucket").applyInArrow(
         _matches(window, index_bytes), "doc_id long, range long")
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 

@@ -10,7 +10,9 @@ equal windows always have equal anchor keys, and Spark deals runs out by key.
    identical to an earlier run is a later copy.  What is left are the first
    holders of differing texts with one key.
 3. The caller fetches the texts of those (``fetch_texts``) and lets its index
-   decide, bucket by bucket, which of their windows are repeated.
+   decide, bucket by bucket, which of their windows are repeated.  An anchor inside a
+   very common line meets many different surroundings; such runs are cut again by
+   longer anchors, which tell the surroundings apart, and spread over all buckets.
 4. ``with_ranges`` brings all repeated ranges back to their documents.
 
 Copies inside one batch of rows are settled before the shuffle, so a passage that
@@ -31,6 +33,8 @@ from quarry.session import scratch_path
 Unit = Callable[[np.ndarray, np.ndarray], Units]
 _LISTS = ("keys", "digests", "docs", "ranges", "copy_docs", "copy_ranges")
 _RUNS = "bucket int, " + ", ".join(f"{name} array<bigint>" for name in _LISTS)
+#: Differing texts from which on a key is dealt out anew by longer anchors.
+CROWD = 400
 #: Bytes of text whose runs are packed together.
 _PACK_BYTES = 64 << 20
 
@@ -102,11 +106,13 @@ def deal_runs(docs: DataFrame, unit: Unit, window: int, gram: int, same_document
 
 
 def settle_copies(runs: DataFrame, same_document: bool) -> DataFrame:
-    """Rows (doc_id, range, key): repeated ranges have no key; runs that still need
-    their texts compared have one.  ``same_document``: whether an earlier holder in
+    """Rows (doc_id, range, key, crowded): repeated ranges have no key; runs that still
+    need their texts compared have one.  ``same_document``: whether an earlier holder in
     the same document counts.  The rows are written to the shared folder, where
     both later readers and retried tasks find the same ones."""
 
+    limit = CROWD
+
     def settle(table: pa.Table) -> pa.Table:
         keys, digests, docs, ranges, copy_docs, copy_ranges = (
             table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in _LISTS)
@@ -118,13 +124,15 @@ def settle_copies(runs: DataFrame, same_document: bool) -> DataFrame:
         open_ = ~copy & np.repeat(texts > 1, np.diff(group))
         pick = np.flatnonzero(copy | open_)
         key = pa.array(keys[pick], mask=copy[pick])
-        out = pa.table({"doc_id": docs[pick], "range": ranges[pick], "key": key})
-        late = pa.table({"doc_id": copy_docs, "range": copy_ranges, "key": pa.nulls(len(copy_docs), pa.int64())})
+        crowded = np.repeat(texts > limit, np.diff(group))[pick]
+        out = pa.table({"doc_id": docs[pick], "range": ranges[pick], "key": key, "crowded": crowded})
+        late = pa.table({"doc_id": copy_docs, "range": copy_ranges, "key": pa.nulls(len(copy_docs), pa.int64()),
+                         "crowded": np.zeros(len(copy_docs), dtype=bool)})
         return pa.concat_tables([out, late])
 
     spark = runs.sparkSession
     path = scratch_path(spark, "repeated-runs")
-    runs.groupBy("bucket").applyInArrow(settle, "doc_id long, range long, key long").write.parquet(path)
+    runs.groupBy("bucket").applyInArrow(settle, "doc_id long, range long, key long, crowded boolean").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -149,11 +157,24 @@ def union_ranges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.T
     return pa.table({"doc_id": ids[start >> 32], "range": pack_range(start & 0xFFFFFFFF, end & 0xFFFFFFFF)})
 
 
-def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
-    """Rows (bucket, key, doc_id, range, text) for the runs that have a key."""
+def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
+    """Rows (bucket, key, doc_id, range, text) for the runs that have a key.  Runs of a
+    crowded key come as shorter runs with keys of their own."""
     n = buckets_for(docs)
+    longer = max(gram, window - max(1, (window - gram) // 4))
+
+    def spread(texts: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Cut texts that begin at unit ``at`` anew: text, key, range and text of each run."""
+        joined = b"".join(texts)
+        units = unit(np.frombuffer(joined, dtype=np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+        start, stop, key = anchored_runs(units.codes, units.limits, window, longer)
+        owner = np.searchsorted(units.limits, start, side="right") - 1
+        move = at[owner] - units.limits[owner]
+        cuts = zip(units.starts[start].tolist(), units.ends[stop - 1].tolist())
+        return owner, key, pack_range(start + move, stop + move), [joined[a:b] for a, b in cuts]
+
     wanted = (runs.where(F.col("key").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.collect_list("range").alias("_ranges"), F.collect_list("key").alias("_keys")))
+              .agg(F.collect_list("range").alias("_ranges"), F.collect_list("key").alias("_keys"), F.collect_list("crowded").alias("_crowded")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,18 +184,25 @@ def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit) -> DataFrame:
                 ranges, keys = batch.column(2).slice(row, end - row), batch.column(3).slice(row, end - row)
                 doc = np.repeat(np.arange(end - row), ranges.value_lengths().to_numpy(zero_copy_only=False))
                 packed, key = ranges.flatten().to_numpy(), keys.flatten().to_numpy()
+                crowded = batch.column(4).slice(row, end - row).flatten().to_numpy(zero_copy_only=False)
                 start, stop = unpack_range(packed)
                 # A repeated id whose texts differ can ask for more than this text has.
                 fits = units.limits[doc] + stop <= units.limits[doc + 1]
-                doc, packed, key, start, stop = (x[fits] for x in (doc, packed, key, start, stop))
+                doc, packed, key, start, stop, crowded = (x[fits] for x in (doc, packed, key, start, stop, crowded))
                 first, last = units.starts[units.limits[doc] + start], units.ends[units.limits[doc] + stop - 1]
-                text = pa.array([buffer[a:b] for a, b in zip(first.tolist(), last.tolist())], pa.binary())
+                text = [buffer[a:b] for a, b in zip(first.tolist(), last.tolist())]
+                if crowded.any():
+                    many, plain = np.flatnonzero(crowded), np.flatnonzero(~crowded)
+                    owner, new_key, new_range, new_text = spread([text[i] for i in many], start[many])
+                    doc, key, packed = (np.concatenate((old[plain], new)) for old, new in (
+                        (doc, doc[many][owner]), (key, new_key), (packed, new_range)))
+                    text = [*(text[i] for i in plain), *new_text]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((key % n).astype(np.int32)), pa.array(key), ids.slice(row, end - row).take(pa.array(doc)),
-                     pa.array(packed), text], ["bucket", "key", "doc_id", "range", "text"])
+                     pa.array(packed), pa.array(text, pa.binary())], ["bucket", "key", "doc_id", "range", "text"])
 
     return (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"))
-            .select("doc_id", "text", "_ranges", "_keys")
+            .select("doc_id", "text", "_ranges", "_keys", "_crowded")
             .mapInArrow(cut, "bucket int, key long, doc_id long, range long, text binary"))
 
 

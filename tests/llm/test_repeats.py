@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from quarry.llm import repeats
 from quarry.llm.fm_index import FMIndex
 from quarry.llm.line_runs import drop_repeated_lines
 from quarry.llm.repeated_bytes import drop_repeated_bytes, kept_parts, mark_repeated_bytes
@@ -31,6 +32,12 @@ def windows_after_first(sequences: dict[int, list], size: int, same_document: bo
     return gone
 
 
+@pytest.fixture(params=[400, 1], ids=["few", "crowded"], autouse=True)
+def crowd(request, monkeypatch):
+    """Also run with almost every key counted as crowded."""
+    monkeypatch.setattr(repeats, "CROWD", request.param)
+
+
 @pytest.mark.parametrize("length", [100, 24])
 def test_repeated_bytes(docs, texts, length):
     data = {i: list((t or "").encode()) for i, t in texts.items()}
