@@ -69,7 +69,8 @@ def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int
     map-side, so a hot account-day never ships its raw values to one task, and
     a sketch stays a compact exact list while its group has few values, so the
     many small groups cost little memory.  At ``lg_config_k`` = 14 the relative
-    error of large counts is about 0.8%."""
+    error of large counts is about 0.8%.  Sketches leave out empty strings, so every
+    value is counted with a character in front."""
     # Re-delivered events are exact copies, so a plain distinct over the pruned
     # columns removes them with a hash aggregate (combined map-side).
     rows = _daily_keys(events).distinct()
@@ -79,7 +80,7 @@ def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int
     for name, expr in sources.items():
         value = F.when(F.col("ok"), expr)
         if approximate:
-            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k))
+            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), lg_config_k))
             aggs.append(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
         else:
             aggs.append(F.count_distinct(value).cast("long").alias(name))

@@ -172,11 +172,13 @@ def majority_token_checks(df: DataFrame, max_freq: float = 0.3, label: str = "la
     unseen token counts as 0).  Both are true for an empty list."""
     major = majority_label(df, label)
     tagged = df.withColumn("_is_major", F.col(label) == major)
-    minority_vocab = (tagged.where(~F.col("_is_major")).select(F.explode(tokens).alias("token"))
-                            .distinct().withColumn("_in", F.lit(True)))
-    freqs = token_frequency(df, label, tokens).select("token", "freq")
+    # One row per token, so that occurrences are joined once and a very common token
+    # can be split by adaptive skew handling.
+    tokens_of = tagged.select("_is_major", F.explode(tokens).alias("token")).groupBy("token").agg(
+        F.count_if(F.col("_is_major")).alias("_n"), F.bool_or(~F.col("_is_major")).alias("_in"))
+    total = scalar_row(tokens_of.agg(F.sum("_n").alias("total")))["total"]
     rows = tagged.where(F.col("_is_major")).select(key, F.explode_outer(tokens).alias("token"))
-    checked = rows.join(minority_vocab, "token", "left").join(freqs, "token", "left")
+    checked = rows.join(tokens_of.select("token", "_in", (F.col("_n") / total).alias("freq")), "token", "left")
     return checked.groupBy(key).agg(
-        F.bool_and(F.col("token").isNull() | F.col("_in").isNotNull()).alias("all_in"),
+        F.bool_and(F.col("token").isNull() | F.col("_in")).alias("all_in"),
         F.bool_and(F.col("token").isNull() | (F.coalesce("freq", F.lit(0.0)) <= max_freq)).alias("all_rare"))

@@ -115,9 +115,16 @@ def sensor_timeseries_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_line_protocol(pts: DataFrame, target: str) -> None:
     """Bulk-load files: line-protocol text partitioned by date."""
-    lines = sn.line_protocol(pts).join(pts.select("partition", "offset", utc_date(F.col("time")).alias("date")),
-                                       ["partition", "offset"])
-    lines.select("line", "date").write.mode("overwrite").partitionBy("date").text(target)
+    pts.select(sn.line_text().alias("line"), utc_date(F.col("time")).alias("date")).write.mode("overwrite").partitionBy("date").text(target)
+
+
+def sensor_points_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily minimum, maximum and mean of every sensor field over the stored points."""
+    values = sensor_timeseries_points(spark, data_dir).select(
+        utc_date(F.col("time")).alias("day"), F.explode("fields").alias("field", "value"))
+    return values.where(F.col("value").isNotNull()).groupBy("day", "field").agg(
+        F.count("value").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"))
 
 
 def sensor_line_protocol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +148,10 @@ def sensor_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_archive(spark, f"{work}/archive")
 
 
-def sensor_system_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole flow from exported readings; records held by each stage."""
-    work = scratch_path(spark, "system")
+def sensor_system_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The whole flow from exported readings; records held by each stage.  With a
+    ``target`` folder of an earlier run, only what is new is added."""
+    work = target or scratch_path(spark, "system")
     topics = f"{work}/topics"
     publish_feed(spark, data_dir, topics)
     clean, bad = run_cleaner(spark, topics, work)

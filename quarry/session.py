@@ -91,3 +91,9 @@ def ship_package(spark: SparkSession) -> None:
             out.write(path, path.relative_to(package.parent))
     spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(spark.sparkContext.applicationId)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

@@ -1,7 +1,7 @@
 """CSV files of unknown encoding held as binary content, one file per row.
 
-Each file is decoded and split into records by SQL expressions inside the task
-that holds it, so files are parsed in parallel and nothing is collected.
+Each file is decoded by SQL expressions and split into records by a scanner inside
+the task that holds it, so files are parsed in parallel and nothing is collected.
 
 Encoding: UTF-16 when the content starts with a UTF-16 byte-order mark; else
 UTF-8 (without its byte-order mark) when the bytes are valid UTF-8, allowing
@@ -9,22 +9,27 @@ only a truncated multi-byte sequence at the very end; else ISO-8859-1.
 
 Records: comma-separated fields, double-quote quoting with doubled quotes
 inside, quoted fields may hold commas and line breaks, a record ends at LF or
-CR LF.  Records are matched contiguously from the start of the text with
-possessive patterns (no backtracking); whatever follows the last complete
-record, such as a row cut off without its line break or with an open quote,
-is the file's unfinished tail and goes to quarantine."""
+CR LF.  A quote opens a quoted field only at the field's start, and a lone CR is an
+ordinary character.  What follows the last complete record, such as a row cut off
+without its line break or with an open quote, is the file's unfinished tail and goes
+to quarantine."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'[^,"\r\n]*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-RECORD = f"{_FIELD}(?:,{_FIELD})*+\\r?\\n"
-# A comma is a separator when an even number of quotes follows it in the record.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+from quarry.session import ship_package
+
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_PLAIN = r"((?:[^,\r\n]|\r(?!\n))*+)"
+# One field and what ends it.  Text between a closing quote and the next comma belongs
+# to the field.
+_FIELD = re.compile(rf'(?:{_QUOTED}{_PLAIN}|(?!"){_PLAIN})(,|\r?\n)')
 # Hex of a truncated UTF-8 sequence of 1, 2 or 3 bytes at the end of a file:
 # a lead byte followed by fewer continuation bytes than it announces.
 _PARTIAL_TAIL = {1: "^(C[2-9A-F]|D[0-9A-F]|E[0-9A-F]|F[0-4])$",
@@ -59,28 +64,47 @@ def decode_files(files: DataFrame, content: str = "content") -> DataFrame:
     return files.withColumn("encoding", encoding).withColumn("text", text)
 
 
-def _unquote(field: Column) -> Column:
-    """A quoted field without its quotes and with doubled quotes undone."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_replace(field, '^"', ""), '"$', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_records(text: str) -> tuple[list[list[str]], str]:
+    """The complete records of a CSV text, and the unfinished rest."""
+    records, fields, at, done = [], [], 0, 0
+    while field := _FIELD.match(text, at):
+        quoted, after, plain, end = field.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + after)
+        at = field.end()
+        if end != ",":
+            records.append(fields)
+            fields, done = [], at
+    return records, text[done:]
+
+
+def _tail_reason(tail: str) -> str:
+    """Whether a quoted field of the unfinished record is still open."""
+    at = 0
+    while field := _FIELD.match(tail, at):
+        at = field.end()
+    return "open_quote" if tail[at:at + 1] == '"' and not re.match(_QUOTED, tail[at:]) else "no_line_break"
 
 
 def parse_records(decoded: DataFrame, key: str = "file_id") -> tuple[DataFrame, DataFrame]:
     """(data rows, quarantine).  Data rows: key, row_no (1-based after the
     header), encoding, v1, v2 and n_fields.  Quarantine: key, reason, tail."""
-    prefix = F.regexp_extract(F.col("text"), f"^((?:{RECORD})*+)", 1)
-    parsed = decoded.select(key, "encoding", "text", prefix.alias("_prefix"))
-    tail = F.substring(F.col("text"), F.length("_prefix") + 1, 2147483647)
-    records = F.regexp_extract_all(F.col("_prefix"), F.lit(f"({RECORD})"), 1)
-    rows = parsed.select(key, "encoding", F.posexplode(records).alias("_i", "_rec")).where(F.col("_i") > 0)
-    line = F.regexp_replace(F.col("_rec"), r"\r?\n$", "")
-    fields = F.transform(F.split(line, _SEPARATOR, -1), _unquote)
-    data = rows.select(key, F.col("_i").cast("int").alias("row_no"), "encoding",
-                       F.get(fields, 0).alias("v1"), F.get(fields, 1).alias("v2"),
-                       F.size(fields).cast("int").alias("n_fields"))
-    open_quote = F.regexp_replace(tail, r'"(?:[^"]++|"")*+"', "").contains('"')
-    quarantine = (parsed.withColumn("tail", tail).where(F.length("tail") > 0)
-                        .select(key, F.when(open_quote, F.lit("open_quote"))
-                                       .otherwise(F.lit("no_line_break")).alias("reason"), "tail"))
-    return data, quarantine
+    ship_package(decoded.sparkSession)
+    names = [key, "row_no", "encoding", "v1", "v2", "n_fields", "reason", "tail"]
+    types = [pa.int32(), *[pa.string()] * 3, pa.int32(), *[pa.string()] * 2]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                encoding, text = batch.column(1)[i].as_py(), batch.column(2)[i].as_py()
+                records, tail = split_records(text or "")
+                rows = [(n, encoding, r[0], r[1] if len(r) > 1 else None, len(r), None, None) for n, r in enumerate(records[1:], 1)]
+                if tail:
+                    rows.append((None, encoding, None, None, None, _tail_reason(tail), tail))
+                if rows:
+                    keys = batch.column(0).take(pa.array([i] * len(rows)))
+                    yield pa.RecordBatch.from_arrays([keys, *(pa.array(c, t) for c, t in zip(zip(*rows), types))], names)
+
+    kind = decoded.schema[key].dataType.simpleString()
+    parsed = decoded.select(key, "encoding", "text").mapInArrow(
+        parse, f"{key} {kind}, row_no int, encoding string, v1 string, v2 string, n_fields int, reason string, tail string")
+    return parsed.where(F.col("reason").isNull()).select(*names[:6]), parsed.where(F.col("reason").isNotNull()).select(key, "reason", "tail")

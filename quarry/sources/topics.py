@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import path_exists
 from quarry.sources.tables import SCHEMAS
 
 RECORD_SCHEMA: T.StructType = SCHEMAS["water_topic"]
@@ -36,9 +37,11 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None) -> Data
 
 def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
                  fmt: str = "parquet", options: dict[str, str] | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, after: DataFrame | None = None) -> DataFrame:
     """Streaming read of a topic from its earliest offset.  For Kafka, pass
-    ``fmt="kafka"`` with ``kafka.bootstrap.servers`` and ``subscribe`` options."""
+    ``fmt="kafka"`` with ``kafka.bootstrap.servers`` and ``subscribe`` options, and
+    ``startingOffsets`` to begin elsewhere.  A file topic can begin ``after`` the offsets
+    that ``last_offsets`` gave."""
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         for k, v in (options or {}).items():
@@ -51,7 +54,16 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(source)
-    return df.where(F.col("topic") == topic) if topic else df
+    df = df.where(F.col("topic") == topic) if topic else df
+    if after is not None:  # one row per topic partition
+        df = df.join(F.broadcast(after), ["topic", "partition"], "left").where(
+            F.col("last").isNull() | (F.col("offset") > F.col("last"))).select(*RECORD_COLUMNS)
+    return df
+
+
+def last_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """The last offset of every topic partition that a file topic holds now."""
+    return read_topic(spark, path).groupBy("topic", "partition").agg(F.max("offset").alias("last"))
 
 
 def as_records(df: DataFrame, topic: str | Column, value: Column, partition: Column,
@@ -66,13 +78,13 @@ def as_records(df: DataFrame, topic: str | Column, value: Column, partition: Col
 
 
 def publish_batch(records: DataFrame, path: str) -> None:
-    """Write records to a file topic, replacing whatever an earlier run wrote
-    for the same topics, so a rerun neither loses nor repeats a message."""
+    """Append the records that a file topic does not hold yet, by topic, partition and
+    offset.  A rerun adds no file, so streams that follow the topic see nothing twice."""
     spark = records.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (records.select(*RECORD_COLUMNS).write.mode("overwrite")
-                .partitionBy("topic").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    place = ["topic", "partition", "offset"]
+    records = records.select(*RECORD_COLUMNS)
+    if path_exists(spark, path):
+        records = records.join(read_topic(spark, path).select(*place), place, "left_anti").select(*RECORD_COLUMNS)
+        if records.isEmpty():
+            return
+    records.write.mode("append").partitionBy("topic").parquet(path)

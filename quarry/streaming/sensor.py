@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.hashing import uniform_draw
 from quarry.functions.numeric import decimal_text, decimal_value, is_blank
@@ -24,9 +23,6 @@ RANGES: dict[str, tuple[float, float]] = {
 IMPUTE_SEED = "0"
 ACID_LIMIT = 7.0
 MEASUREMENT = "water_samples"
-_CORRUPT = "_corrupt_record"
-_JSON_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in SENSOR_FIELDS]
-                            + [T.StructField(_CORRUPT, T.StringType())])
 
 
 def _text() -> Column:
@@ -35,15 +31,18 @@ def _text() -> Column:
 
 def with_decoded(records: DataFrame) -> DataFrame:
     """Add ``_bad`` (null when the value decodes to one JSON object, else
-    'empty' or 'malformed') and the ten fields as text."""
-    text = _text()
-    parsed = F.from_json(text, _JSON_SCHEMA, {"mode": "PERMISSIVE",
-                                              "columnNameOfCorruptRecord": _CORRUPT})
+    'empty' or 'malformed') and the ten fields as text.
+
+    The parser stops after the first complete value, so the value is parsed inside an
+    object that ends with the value's own digest.  The digest is found only if nothing
+    but one object stood before it.  Numbers keep up to 38 digits exactly."""
+    text, digest = _text(), F.md5(F.col("value"))
+    parsed = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"end":"'), digest, F.lit('"}')))
+    whole = F.coalesce(F.try_variant_get(F.col("_j"), "$.end", "string") == digest, F.lit(False))
     bad = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
-            .when(~F.is_valid_utf8(text) | ~F.ltrim(text).startswith("{") | F.col("_j").isNull()
-                  | F.col(f"_j.{_CORRUPT}").isNotNull(), F.lit("malformed")))
+            .when(~F.is_valid_utf8(text) | ~text.rlike(r"^[ \t\n\r]*\{") | ~whole, F.lit("malformed")))
     return (records.withColumn("_j", parsed).withColumn("_bad", bad)
-                   .select(*records.columns, "_bad", *[F.col(f"_j.{f}").alias(f) for f in SENSOR_FIELDS]))
+                   .select(*records.columns, "_bad", *[F.try_variant_get(F.col("_j"), f"$.record.{f}", "string").alias(f) for f in SENSOR_FIELDS]))
 
 
 def decode(records: DataFrame) -> DataFrame:
@@ -116,12 +115,16 @@ def points(clean: DataFrame) -> DataFrame:
                         F.map_from_entries(kept).alias("fields"))
 
 
-def line_protocol(pts: DataFrame) -> DataFrame:
-    """Line-protocol text of each point: measurement, fields in sensor order and
-    the time in nanoseconds since the epoch."""
+def line_text() -> Column:
+    """Line-protocol text of a point: measurement, fields in sensor order and the time
+    in nanoseconds since the epoch."""
     parts = [F.when(F.col("fields")[f].isNotNull(),
                     F.concat(F.lit(f + "="), F.col("fields")[f].cast("string")))
              for f in SENSOR_FIELDS]
     nanos = (F.unix_micros(F.col("time")) * F.lit(1000)).cast("string")
-    line = F.concat(F.col("measurement"), F.lit(" "), F.concat_ws(",", *parts), F.lit(" "), nanos)
-    return pts.select("partition", "offset", line.alias("line"))
+    return F.concat(F.col("measurement"), F.lit(" "), F.concat_ws(",", *parts), F.lit(" "), nanos)
+
+
+def line_protocol(pts: DataFrame) -> DataFrame:
+    """Each point's coordinates and line-protocol text."""
+    return pts.select("partition", "offset", line_text().alias("line"))

@@ -8,21 +8,23 @@ after a failure replaces its own output instead of adding to it:
   skips batches that already committed;
 * time-series points are written to ``date=/batch_id=`` partitions with dynamic
   overwrite;
-* the key-value table is a set of hash buckets; a batch rewrites the buckets it
-  touches into its own folder and then commits a manifest row per bucket.
-  Readers follow the manifest, so a half-written batch is invisible and a replay
-  rewrites the same folder from the same earlier state.
+* the key-value table appends each batch's items in a folder of its own, replaced on
+  replay; readers take the latest version of each key, and ``compact_items`` rewrites
+  the table without the others;
 * the Avro archive appends one folder per batch, replaced on replay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.session import path_exists
 from quarry.sources.tables import SENSOR_FIELDS
-from quarry.sources.topics import RECORD_COLUMNS, as_records, read_topic, stream_topic
+from quarry.sources.topics import RECORD_COLUMNS, as_records, last_offsets, read_topic, stream_topic
 from quarry.functions.timeutil import utc_date
 from quarry.streaming import sensor as sn
 
@@ -88,11 +90,8 @@ def write_points_batch(batch: DataFrame, batch_id: int, target: str, lines: str
              .withColumn("date", utc_date(F.col("time"))).withColumn("batch_id", F.lit(batch_id)))
     pts.write.mode("overwrite").partitionBy("date", "batch_id").parquet(target)
     if lines:
-        written = batch.sparkSession.read.parquet(target).where(F.col("batch_id") == batch_id)
-        (sn.line_protocol(written).join(written.select("partition", "offset", "date", "batch_id"),
-                                        ["partition", "offset"])
-           .select("line", "date", "batch_id")
-           .write.mode("overwrite").partitionBy("date", "batch_id").text(lines))
+        (pts.select(sn.line_text().alias("line"), "date", "batch_id")
+            .write.mode("overwrite").partitionBy("date", "batch_id").text(lines))
 
 
 def start_points_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
@@ -103,66 +102,81 @@ def start_points_sink(spark: SparkSession, clean_path: str, target: str, checkpo
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
-def read_points(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("partition", "offset", "measurement", "time", "fields")
+POINT_SCHEMA = "partition int, offset long, measurement string, time timestamp, fields map<string,double>"
+ITEM_SCHEMA = ", ".join(f"{f} string" for f in ["water_dataID", *SENSOR_FIELDS])
 
 
-ITEM_BUCKETS = 16
+def read_points(spark: SparkSession, target: str) -> DataFrame:
+    """Stored points; none when nothing was stored yet."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], POINT_SCHEMA)
+    return spark.read.schema(POINT_SCHEMA).parquet(target)
 
 
-def read_items(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame | None:
-    """Current key-value items: for each bucket, the folder of the latest batch
-    whose manifest row is committed (optionally only batches < ``before_batch``)."""
-    try:
-        manifest = spark.read.parquet(f"{target}/manifest")
-    except Exception:
-        return None
-    if before_batch is not None:
-        manifest = manifest.where(F.col("batch") < before_batch)
-    latest = manifest.groupBy("bucket").agg(F.max("batch").alias("batch"))
-    data = spark.read.parquet(f"{target}/data")
-    return data.join(F.broadcast(latest), ["batch", "bucket"], "left_semi")
+def read_items(spark: SparkSession, target: str) -> DataFrame:
+    """The latest version of every item; none when nothing was stored yet."""
+    if not path_exists(spark, f"{target}/items"):
+        return spark.createDataFrame([], ITEM_SCHEMA)
+    rows = spark.read.schema(f"{ITEM_SCHEMA}, run long, batch long").parquet(f"{target}/items")
+    latest = rows.groupBy("water_dataID").agg(F.max_by(F.struct(*SENSOR_FIELDS), F.struct("run", "batch")).alias("v"))
+    return latest.select("water_dataID", "v.*")
 
 
-def upsert_items_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = ITEM_BUCKETS) -> None:
+def upsert_items_batch(batch: DataFrame, batch_id: int, target: str, run: int = 0) -> None:
     """Upsert one micro-batch of clean records keyed by water_dataID.
 
-    Invalid items (no key, or a null field) are written to ``failed/`` and the
-    rest go on.  Only the buckets that the batch touches are rewritten."""
-    spark = batch.sparkSession
-    _dynamic_overwrite(spark)
-    rows = _clean_fields(batch)
-    items = rows.select(sn.water_data_id().alias("water_dataID"), *SENSOR_FIELDS,
-                        F.struct("partition", "offset").alias("_version"))
-    valid = F.col("water_dataID").isNotNull()
-    for f in SENSOR_FIELDS:
-        valid = valid & F.col(f).isNotNull()
-    (items.where(~valid).withColumn("batch", F.lit(batch_id))
-          .write.mode("overwrite").partitionBy("batch").parquet(f"{target}/failed"))
-    latest = (items.where(valid).groupBy("water_dataID")
-                   .agg(F.max_by(F.struct(*SENSOR_FIELDS), "_version").alias("v"))
-                   .select("water_dataID", "v.*")
-                   .withColumn("bucket", F.pmod(F.xxhash64("water_dataID"), F.lit(buckets)).cast("int")))
-    latest = latest.persist()
-    touched = latest.select("bucket").distinct()
-    current = read_items(spark, target, before_batch=batch_id)
-    if current is not None:
-        current = current.join(F.broadcast(touched), "bucket", "left_semi").drop("batch")
-        merged = (current.join(latest.select("water_dataID"), "water_dataID", "left_anti")
-                         .unionByName(latest))
-    else:
-        merged = latest
-    (merged.withColumn("batch", F.lit(batch_id))
-           .write.mode("overwrite").partitionBy("batch", "bucket").parquet(f"{target}/data"))
-    (touched.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").partitionBy("batch").parquet(f"{target}/manifest"))
-    latest.unpersist()
+    Invalid items (no key, or a null field) are written to ``failed/`` and the rest go
+    on.  The batch writes its own items only.  A later ``run`` wins over an earlier one,
+    and a later batch within a run."""
+    _dynamic_overwrite(batch.sparkSession)
+    items = _clean_fields(batch).select(sn.water_data_id().alias("water_dataID"), *SENSOR_FIELDS,
+                                        F.lit(run).alias("run"), F.lit(batch_id).alias("batch"))
+    valid = F.forall(F.array("water_dataID", *SENSOR_FIELDS), lambda v: v.isNotNull())
+    for rows, name in ((items.where(~valid), "failed"), (items.where(valid).dropDuplicates(["water_dataID"]), "items")):
+        rows.write.mode("overwrite").partitionBy("run", "batch").parquet(f"{target}/{name}")
+
+
+def compact_items(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a table's current items to a new table, without older versions.  Any run
+    that writes to the new table wins over what was copied."""
+    read_items(spark, source).withColumns({"run": F.lit(-1), "batch": F.lit(0)}).write.partitionBy("run", "batch").parquet(f"{target}/items")
+
+
+def run_number(spark: SparkSession, target: str, checkpoint: str) -> int:
+    """The number of a checkpoint among those that wrote to ``target``.  Batch numbers
+    start again with a new checkpoint, so a checkpoint that does not exist yet gets a
+    number above all others."""
+    path, schema = f"{target}/runs", "checkpoint string, run long"
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    if path_exists(spark, checkpoint):
+        own = known.where(F.col("checkpoint") == checkpoint).agg(F.max("run")).first()[0]
+        if own is not None:
+            return own
+    last = known.agg(F.max("run")).first()[0]
+    number = 0 if last is None else last + 1
+    spark.createDataFrame([(checkpoint, number)], schema).write.mode("append").parquet(path)
+    return number
 
 
 def start_items_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
                      interval: str | None = None) -> StreamingQuery:
     src = stream_topic(spark, clean_path)
-    return _trigger(src.writeStream.foreachBatch(lambda b, i: upsert_items_batch(b, i, target))
+    run = run_number(spark, target, checkpoint)
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: upsert_items_batch(b, i, target, run))
+                    .option("checkpointLocation", checkpoint), interval).start()
+
+
+def start_delivery(spark: SparkSession, clean_path: str, deliver: Callable[[Iterator[Row]], None], checkpoint: str,
+                   interval: str | None = None) -> StreamingQuery:
+    """Hand the points of the clean topic to a caller's writer, one call per partition of
+    each micro-batch.  The first start joins the topic at its latest record and stores
+    that place beside the checkpoint, so later starts miss nothing.  A replayed batch is delivered again, so the writer must
+    overwrite by measurement and time, as time-series stores do."""
+    joined = f"{checkpoint}-joined"
+    if not path_exists(spark, f"{joined}/_SUCCESS"):
+        last_offsets(spark, clean_path).write.mode("overwrite").parquet(joined)
+    src = stream_topic(spark, clean_path, after=spark.read.parquet(joined))
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: sn.points(_clean_fields(b)).foreachPartition(deliver))
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
@@ -205,4 +219,4 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 __all__ = ["RECORD_COLUMNS", "start_cleaner", "start_points_sink", "start_items_sink",
-           "start_archive", "read_points", "read_items", "read_archive", "drain"]
+           "start_archive", "start_delivery", "read_points", "read_items", "compact_items", "read_archive", "drain"]

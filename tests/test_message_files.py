@@ -67,3 +67,19 @@ def test_ingest_keeps_first_of_repeats(spark):
     export_only = plans.message_clean_load(spark, SF_MID)
     # Every cleaned export row survives: exports come first in the order.
     assert merged.where("source = 'export'").count() == export_only.count()
+
+
+def test_stray_quotes_lone_returns_and_long_rows(spark):
+    # Made-up CSV text with quotes inside fields, after closing quotes, and by the thousand.
+    rows = ['v1,v2', 'ham,one', 'ham,5" nails,,,', 'ham,"a"b,c', f'spam,"{chr(34) * 100_000}",x', "ham,last"]
+    text = "\r\n".join(rows) + "\r\n"
+    files = spark.createDataFrame([(1, bytearray(text.encode())), (2, bytearray(b"v1,v2\nham,a\rb\nham,open \"x")),
+                                   (3, bytearray(b'v1\nx,"never closed\n'))], "file_id long, content binary")
+    data, quarantine = parse_records(decode_files(files))
+    got: dict[int, list] = {}
+    for r in data.orderBy("file_id", "row_no").collect():
+        got.setdefault(r.file_id, []).append((r.v1, r.v2, r.n_fields))
+    want = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    assert got[1] == [(r[0], r[1], len(r)) for r in want]
+    assert got[2] == [("ham", "a\rb", 2)] and 3 not in got
+    assert {(r.file_id, r.reason) for r in quarantine.collect()} == {(2, "no_line_break"), (3, "open_quote")}

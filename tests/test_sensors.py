@@ -5,13 +5,17 @@ from __future__ import annotations
 
 import json
 import math
+import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import reference_sql
 from quarry.plans import sensors as plans
 from quarry.sources.tables import SENSOR_FIELDS, SCHEMAS
+from quarry.sources.topics import publish_batch
 from quarry.streaming import sensor as sn
 from quarry.streaming import sinks
 
@@ -107,6 +111,65 @@ def test_items_upsert_replay_is_idempotent(spark, scratch):
     sinks.upsert_items_batch(second, 1, target)   # a replayed batch
     sinks.upsert_items_batch(first, 2, target)    # a re-sent batch under a new id
     assert sinks.read_items(spark, target).count() == n == clean.count()
+    # A new checkpoint counts its batches from 0 again, and its writes win.
+    changed = recs.withColumn("value", F.encode(F.regexp_replace(F.col("value").cast("string"), '"Potability":"[^"]*"', '"Potability":"9"'), "UTF-8"))
+    sinks.upsert_items_batch(changed.where("offset % 4 = 0"), 0, target, run=1)
+    items = sinks.read_items(spark, target)
+    nines = changed.where("offset % 4 = 0").count()
+    assert items.where("Potability = '9'").count() == nines > 0 and items.count() == n
+    sinks.compact_items(spark, target, f"{scratch}/compact")
+    assert sinks.read_items(spark, f"{scratch}/compact").exceptAll(items).count() == 0
+    assert sinks.read_items(spark, f"{scratch}/compact").count() == n
+
+
+def test_checkpoints_are_numbered_and_empty_stores_read_empty(spark, scratch):
+    target, old = f"{scratch}/t", f"{scratch}/checkpoint"
+    assert sinks.run_number(spark, target, old) == 0
+    spark.range(1).write.parquet(old)
+    assert sinks.run_number(spark, target, old) == 0
+    assert sinks.run_number(spark, target, f"{scratch}/other") == 1
+    assert sinks.read_items(spark, f"{scratch}/none").count() == sinks.read_points(spark, f"{scratch}/none").count() == 0
+
+
+def test_one_json_object_and_exact_numbers(spark):
+    values = [b'{"ph":"1"} xyz', b'{"ph":"1"}{"ph":"2"}', b'{"ph":"1"},"end":"1"}', b'{"ph":"1"}', b'\n\t {"ph":"2"} \r\n',
+              b'{"ph":12345678901234567890.123}', b'{"ph":-0.5,"Solids":7}', b'{"ph":null,"Solids":" x "}']
+    decoded = {r["offset"]: (r["ph"], r["Solids"]) for r in sn.decode(_records(spark, values)).collect()}
+    assert decoded == {3: ("1", None), 4: ("2", None), 5: ("12345678901234567890.123", None), 6: ("-0.5", "7"), 7: (None, " x ")}
+    assert {r["offset"] for r in sn.quarantine(_records(spark, values)).collect()} == {0, 1, 2}
+
+
+def test_second_system_run_adds_nothing(spark, scratch):
+    first, second = ({r["stage"]: r["n_records"] for r in plans.sensor_system_run(spark, SF_SMALL, scratch).collect()} for _ in range(2))
+    assert first == second and first["clean"] > 0
+
+
+def test_delivery_starts_at_the_latest_record(spark, scratch):
+    fields = {f: "1.5" for f in SENSOR_FIELDS}
+    records = _records(spark, [json.dumps(fields).encode()] * 6)
+    publish_batch(records.where("offset < 4"), f"{scratch}/topic")
+
+    def deliver(points):
+        for p in points:
+            with open(f"{scratch}/sent-{p['offset']}", "w") as out:
+                out.write(str(p["fields"]["ph"]))
+
+    def run():
+        sinks.drain(sinks.start_delivery(spark, f"{scratch}/topic", deliver, f"{scratch}/checkpoint"))
+        return sorted(f for f in os.listdir(scratch) if f.startswith("sent-"))
+
+    assert run() == []
+    publish_batch(records, f"{scratch}/topic")
+    publish_batch(records, f"{scratch}/topic")
+    assert spark.read.parquet(f"{scratch}/topic").count() == 6
+    assert run() == ["sent-4", "sent-5"]
+
+
+def test_window_stats_match_the_points(spark):
+    stats = plans.sensor_points_window_stats(spark, SF_SMALL).toPandas().sort_values(["day", "field"])
+    rows = [(p["time"].date(), f, v) for p in plans.sensor_timeseries_points(spark, SF_SMALL).collect() for f, v in p["fields"].items()]
+    want = pd.DataFrame(rows, columns=["day", "field", "v"]).groupby(["day", "field"]).v.agg(["count", "min", "max", "mean"])
+    assert np.allclose(stats[["n_values", "min_value", "max_value", "mean_value"]].to_numpy(float), want.to_numpy(float))
 
 
 def test_line_protocol_format(spark):
