@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.session import ship_package
 from quarry.sources.tables import table_path
@@ -193,18 +192,23 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded again: token count and digests of both."""
-    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    """Every document encoded and decoded again: token count and digests of both.  Both
+    directions run in one Python worker, so that its remembered words are held once."""
+    ship_package(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = BytePairEncoder.shared(vocabulary)
         for batch in batches:
-            ids = [np.frombuffer(b.as_py(), dtype="<u4").tolist() for b in batch.column(1)]
-            shown = [hashlib.sha256(",".join(map(str, i)).encode()).hexdigest() for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(shown, pa.string()), batch.column(2)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    decoded = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "ids", F.sha2("text", 256)).mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            for row in range(0, len(batch), 256):
+                part = batch.slice(row, 256)
+                packed = encoder.encode(part.column(1).to_pylist())
+                shown = [",".join(map(str, np.frombuffer(ids, dtype="<u4").tolist())) for ids in packed]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(ids) // 4 for ids in packed], pa.int64()),
+                     pa.array([hashlib.sha256(text.encode()).hexdigest() for text in shown]),
+                     pa.array([hashlib.sha256(encoder.decode(ids).encode()).hexdigest() for ids in packed])],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return docs.mapInArrow(round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
