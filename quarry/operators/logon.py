@@ -118,11 +118,19 @@ def refresh_daily_rollup(events: DataFrame, target: str, ingested_since=None) ->
 
 def user_baselines(daily: DataFrame) -> DataFrame:
     """Per-account row count, mean and sample deviation of the four measures,
-    nulls read as 0; accounts with a null part are left out."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    nulls read as 0; accounts with a null part are left out.
+
+    The measures are whole numbers, so their sums and sums of squares are exact
+    decimals.  Every evaluation then gives the same digits, however the rows are
+    spread, and scores that tie do so each time."""
+    n = F.count(F.lit(1))
+    aggs = [n.alias("n_rows")]
     for m in BASELINE_MEASURES:
-        v = F.coalesce(F.col(m), F.lit(0)).cast("double")
-        aggs += [F.avg(v).alias(f"{m}_mean"), F.stddev_samp(v).alias(f"{m}_std")]
+        v = F.coalesce(F.col(m), F.lit(0)).cast("decimal(19,0)")
+        total, squares = F.sum(v), F.sum(v * v)
+        apart = (squares * n - total * total).cast("double")  # n (n - 1) times the variance
+        aggs += [(total.cast("double") / n).alias(f"{m}_mean"),
+                 F.when(n > 1, F.sqrt(apart / (n.cast("double") * (n - 1)))).alias(f"{m}_std")]
     return (daily.where(F.col("DstDomain").isNotNull() & F.col("DstUser").isNotNull())
                  .groupBy(*ACCOUNT).agg(*aggs))
 

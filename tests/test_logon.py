@@ -143,3 +143,15 @@ def test_rollup_dates_are_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(before) == sorted(after)
+
+
+def test_flags_do_not_depend_on_partitions(spark):
+    # Made-up history: every account repeats the same 20 days, so scores tie in groups of 60.
+    rows = [("D", f"u{a}", d * 7 % 11) for a in range(60) for d in range(20)]
+    daily = _daily(spark, rows)
+    runs = []
+    for parts in (1, 7, 50):
+        scored = plans._stand_in_scored(daily.repartition(parts))
+        runs.append(sorted(lg.flag_outliers(scored, contamination=0.2).select("row_id", "raw_score", "anomaly").collect()))
+    assert runs[0] == runs[1] == runs[2]
+    assert 0 < sum(r["anomaly"] == -1 for r in runs[0]) <= 0.2 * len(rows)
