@@ -77,20 +77,31 @@ def hashed_term_vectors(df: DataFrame, keys: list[str], text: str, dim: int = DI
 def embed_text(df: DataFrame, keys: list[str], text: str,
                encoder: Callable[[list[str]], list[list[float]]] | None = None,
                dim: int = DIM, out: str = "vector") -> DataFrame:
-    """Embed a text column.  With ``encoder`` (a function from a batch of texts
-    to a batch of vectors, for example a client of a hosted sentence encoder)
-    the calls run inside the tasks on Arrow batches; without it the offline
-    hashed-term encoder is used."""
+    """Embed a text column: ``keys``, the vector and ``error``.  With ``encoder`` (a
+    function from a batch of texts to a batch of vectors, for example a client of a
+    hosted sentence encoder) the calls run inside the tasks on Arrow batches; without
+    it the offline hashed-term encoder is used.
+
+    A failed call is repeated on halves of its batch, so a text that can't be embedded
+    gets a null vector and the error, and the others their vectors."""
     if encoder is None:
-        return hashed_term_vectors(df, keys, text, dim, out)
-    key_fields = [df.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [T.StructField(out, T.ArrayType(T.FloatType()))])
+        return hashed_term_vectors(df, keys, text, dim, out).withColumn("error", F.lit(None).cast("string"))
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(out, T.ArrayType(T.FloatType())),
+                                                          T.StructField("error", T.StringType())])
+
+    def encode(texts: list[str]) -> list[tuple[list[float] | None, str | None]]:
+        try:
+            return [(np.asarray(v, dtype=np.float32).tolist(), None) for _, v in zip(texts, encoder(texts), strict=True)]
+        except Exception as exc:
+            if len(texts) == 1:
+                return [(None, f"{type(exc).__name__}: {exc}")]
+            half = len(texts) // 2
+            return encode(texts[:half]) + encode(texts[half:])
 
     def run(batches):
         for pdf in batches:
-            vectors = encoder([t if t is not None else "" for t in pdf[text].tolist()])
-            yield pd.DataFrame({**{k: pdf[k] for k in keys},
-                                out: [np.asarray(v, dtype=np.float32).tolist() for v in vectors]})
+            found = encode([t if t is not None else "" for t in pdf[text].tolist()])
+            yield pd.DataFrame({**{k: pdf[k] for k in keys}, out: [v for v, _ in found], "error": [e for _, e in found]})
 
     return df.select(*keys, text).mapInPandas(run, schema)
 
@@ -149,12 +160,6 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 4, query_key: s
     return ranked.select(F.col("qid").alias(query_key), "rank", F.col("did").alias(doc_key), "cosine")
 
 
-CONTEXT_LINE = "For the considered incident {incident} it is recommended to do the following: {steps}"
-PROMPT_TEMPLATE = ("Answer this question:\n{prompt}\nby analyzing and synthesizing the following "
-                   "information:\n{context}\nand justify your choice of recommendation briefly after "
-                   "you give the recommendations.")
-
-
 def lookup_hits(hits: DataFrame, docs: DataFrame) -> DataFrame:
     """Incident title and response steps of each hit; hits without a document are skipped."""
     return (hits.join(docs.select("doc_id", "incident", "incident_response_steps"), "doc_id")
@@ -177,12 +182,12 @@ def assemble_context(lookups: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def build_prompts(questions: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Generator prompt per question from its text and context."""
+    """Generator prompt per question from its text and context, with its number of hits."""
     text = F.concat(F.lit("Answer this question:\n"), F.coalesce("prompt", F.lit("")),
                     F.lit("\nby analyzing and synthesizing the following information:\n"),
                     F.col("context"),
                     F.lit("\nand justify your choice of recommendation briefly after you give the recommendations."))
-    return questions.join(contexts, "question_id").select("question_id", text.alias("prompt_text"))
+    return questions.join(contexts, "question_id").select("question_id", "n_hits", text.alias("prompt_text"))
 
 
 GENERATION_PARAMS = {"temperature": 0.8, "top_p": 0.9, "top_k": 50, "max_new_tokens": 250,
@@ -196,26 +201,27 @@ def extractive_generator() -> Callable[[str, dict], str]:
 
     Built as a closure so that it travels to the Python workers by value and
     needs no import of this package there."""
-    marker = "For the considered incident "
+    marker = "\nFor the considered incident "
     joiner = " it is recommended to do the following: "
+    request = "\nand justify your choice of recommendation"
 
     def answer(prompt: str, params: dict) -> str:
-        first = next((ln for ln in prompt.split("\n") if ln.startswith(marker)), None)
-        if first is None:
+        _, found, context = prompt.partition(marker)
+        if not found:
             return "No documented incident matches this question; no recommendation can be given."
-        title, _, steps = first[len(marker):].partition(joiner)
-        text = (f"Recommendation: {steps.strip()} Justification: this follows the response to the "
+        first = context.rpartition(request)[0].partition(marker)[0]
+        title, _, steps = first.partition(joiner)
+        return (f"Recommendation: {steps.strip()} Justification: this follows the response to the "
                 f"closest documented incident, '{title.strip()}'.")
-        return " ".join(text.split(" ")[: params.get("max_new_tokens", 250)])
 
     return answer
 
 
 def generate_answers(prompts: DataFrame, generator: Callable[[str, dict], str] | None = None,
                      params: dict | None = None, key: str = "question_id",
-                     text: str = "prompt_text") -> DataFrame:
+                     text: str = "prompt_text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Call ``generator(prompt, params)`` for every prompt inside the tasks
-    (Arrow batches through ``mapInPandas``).  A failure marks its own row with
+    (Arrow batches through ``mapInPandas``); columns in ``keep`` go along.  A failure marks its own row with
     the error and leaves the others alone; each row records its time taken."""
     gen = generator or extractive_generator()
     settings = {**GENERATION_PARAMS, **(params or {})}
@@ -232,8 +238,8 @@ def generate_answers(prompts: DataFrame, generator: Callable[[str, dict], str] |
                     answers.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
                 seconds.append(time.perf_counter() - start)
-            yield pd.DataFrame({key: pdf[key], "answer": answers, "error": errors, "seconds": seconds})
+            yield pd.DataFrame({**{c: pdf[c] for c in (key, *keep)}, "answer": answers, "error": errors, "seconds": seconds})
 
-    schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("answer", T.StringType()),
+    schema = T.StructType([*[prompts.schema[c] for c in (key, *keep)], T.StructField("answer", T.StringType()),
                            T.StructField("error", T.StringType()), T.StructField("seconds", T.DoubleType())])
-    return prompts.select(key, text).mapInPandas(run, schema)
+    return prompts.select(*dict.fromkeys((key, text, *keep))).mapInPandas(run, schema)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import retrieval as rt
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 TOP_K = 4
@@ -79,7 +80,7 @@ def incident_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generator prompt of each question."""
-    return rt.build_prompts(_questions(spark, data_dir), incident_context(spark, data_dir))
+    return rt.build_prompts(_questions(spark, data_dir), incident_context(spark, data_dir)).drop("n_hits")
 
 
 def incident_answers(spark: SparkSession, data_dir: str,
@@ -90,27 +91,31 @@ def incident_answers(spark: SparkSession, data_dir: str,
 
 def answer_questions(questions: DataFrame, kb: DataFrame, k: int = TOP_K,
                      generator: Callable[[str, dict], str] | None = None,
-                     encode_text: bool = False) -> DataFrame:
+                     encoder: Callable[[list[str]], list[list[float]]] | None = None,
+                     encode_text: bool = True) -> DataFrame:
     """Embed, retrieve the k nearest incidents, build context and prompt, generate.
 
-    With ``encode_text`` the questions and incidents are embedded by the offline
-    hashed-term encoder instead of using their stored vectors."""
-    docs, _ = rt.load_vectors(kb)
+    Questions and incidents are embedded by ``encoder``, or by the offline hashed-term
+    encoder without one.  A question that can't be embedded gets the encoder's error in
+    place of an answer; such an incident isn't retrieved.  With ``encode_text=False`` the
+    stored vectors are used, and questions without a usable one have no hits."""
     if encode_text:
-        texts = docs.select("doc_id", F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
-                                               F.coalesce("incident_response_steps", F.lit(""))).alias("_text"))
-        docs = docs.drop("vector").join(rt.hashed_term_vectors(texts, ["doc_id"], "_text"), "doc_id")
-        qv = rt.hashed_term_vectors(questions, ["question_id"], "prompt")
+        texts = kb.select("doc_id", F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
+                                             F.coalesce("incident_response_steps", F.lit(""))).alias("text"))
+        # Written once, as calls to an encoder are slow and may differ the next time.
+        docs = cut_lineage(rt.embed_text(texts, ["doc_id"], "text", encoder)).where(F.col("error").isNull())
+        vectors = cut_lineage(rt.embed_text(questions, ["question_id"], "prompt", encoder))
     else:
-        qv = (questions.where(rt.usable_vector_reason(F.col("prompt_embedding")).isNull())
-                       .select("question_id", F.col("prompt_embedding").alias("vector")))
-    hits = rt.cosine_top_k(qv, docs, k)
-    contexts = rt.assemble_context(rt.lookup_hits(hits, docs), questions)
-    prompts = rt.build_prompts(questions, contexts)
-    answers = rt.generate_answers(prompts, generator)
-    return (prompts.join(contexts.select("question_id", "n_hits"), "question_id")
-                   .join(answers, "question_id")
-                   .select("question_id", "n_hits", "prompt_text", "answer", "error", "seconds"))
+        docs = rt.load_vectors(kb)[0]
+        vectors = (questions.where(rt.usable_vector_reason(F.col("prompt_embedding")).isNull())
+                            .select("question_id", F.col("prompt_embedding").alias("vector"), F.lit(None).cast("string").alias("error")))
+    failed = vectors.where(F.col("error").isNotNull()).select("question_id", "error")
+    asked = questions.join(failed, "question_id", "left_anti")
+    hits = rt.cosine_top_k(vectors.where(F.col("error").isNull()), docs, k)
+    prompts = rt.build_prompts(asked, rt.assemble_context(rt.lookup_hits(hits, kb), asked))
+    answers = rt.generate_answers(prompts, generator, keep=("n_hits", "prompt_text"))
+    return answers.unionByName(failed.withColumn("n_hits", F.lit(0)), allowMissingColumns=True).select(
+        "question_id", "n_hits", "prompt_text", "answer", "error", "seconds")
 
 
 def incident_answering(spark: SparkSession, data_dir: str) -> DataFrame:

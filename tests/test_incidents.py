@@ -70,3 +70,34 @@ def test_answering_with_text_encoder(spark):
     assert all(r["n_hits"] <= 2 for r in rows)
     # Every question with at least one term retrieves something lexical.
     assert sum(1 for r in rows if r["n_hits"] == 2) > 0
+
+
+def test_questions_without_stored_vectors_and_failing_texts(spark):
+    # Made-up questions and incidents; the encoder counts two words and refuses one text.
+    questions = spark.createDataFrame([(1, "disk full", None), (2, "refused", None), (3, "login fails", None)],
+                                      "question_id long, prompt string, prompt_embedding array<float>")
+    kb = spark.createDataFrame([(1, "disk", "Free space.\nThen restart the disk service.", None), (2, "login", "Reset the login.", None)],
+                               "doc_id long, incident string, incident_response_steps string, embedded_response_description array<float>")
+
+    def encoder(texts):
+        if "refused" in texts:
+            raise ValueError("text refused")
+        return [[t.count("disk"), t.count("login")] for t in texts]
+
+    out = {r["question_id"]: r for r in plans.answer_questions(questions.coalesce(1), kb, k=1, encoder=encoder).collect()}
+    assert out[1]["n_hits"] == out[3]["n_hits"] == 1 and out[1]["error"] is None
+    assert "Free space.\nThen restart the disk service. Justification" in out[1]["answer"]
+    assert "Reset the login." in out[3]["answer"]
+    assert out[2]["answer"] is None and out[2]["n_hits"] == 0 and "text refused" in out[2]["error"]
+    offline = plans.answer_questions(questions, kb, k=1).collect()
+    assert len(offline) == 3 and all(r["n_hits"] == 1 for r in offline)
+
+
+def test_stand_in_answer_is_whole(spark):
+    steps = " ".join(f"step{i}" for i in range(600))
+    prompt = ("Answer this question:\nq\nby analyzing and synthesizing the following information:\n"
+              f"For the considered incident a it is recommended to do the following: {steps}\n"
+              "For the considered incident b it is recommended to do the following: other\n"
+              "and justify your choice of recommendation briefly after you give the recommendations.")
+    answer = rt.extractive_generator()(prompt, rt.GENERATION_PARAMS)
+    assert "step599 Justification" in answer and "other" not in answer
