@@ -6,17 +6,19 @@ index inside its partition, and a tiny table of per-partition counts (one row
 per partition, so its size is bounded by the partition count, not the data)
 turns those indices into global positions.
 
-The sorted rows are persisted before they are read twice (for the counts and
-for the positions).  Spark samples range boundaries afresh for every separate
-evaluation of a range shuffle, so two evaluations could cut the partitions
-differently; reading one materialisation keeps indices and counts consistent,
-and a lost cached block is rebuilt from the same shuffle."""
+The sorted rows are written to the shared folder before they are read twice (for
+the counts and for the positions).  Spark samples range boundaries afresh for every
+separate evaluation of a range shuffle, so two evaluations could cut the partitions
+differently; reading one written copy keeps indices and counts consistent, survives
+lost executors and leaves nothing in their memory."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -31,8 +33,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ranged = (df.repartitionByRange(n, *order)
                 .sortWithinPartitions(*order)
                 .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_part", F.shiftright("_mid", 33))
-                    .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).persist())
+    ranged = cut_lineage(ranged.withColumn("_part", F.shiftright("_mid", 33))
+                               .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(
         "_part",

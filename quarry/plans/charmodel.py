@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import charmodel as cm
 from quarry.plans.messages import split_messages
+from quarry.session import cut_lineage
 
 GENERATION_SEED = 42
 OVERSAMPLE_ROWS, WORDS_PER_ROW = 500, 8
@@ -15,7 +16,7 @@ OVERSAMPLE_ROWS, WORDS_PER_ROW = 500, 8
 def spam_training_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_messages(spark, data_dir)
     # Read by several stages of each job (vocabulary, windows, counts).
-    return split.where((F.col("labels") == 1) & (F.col("split") == "train")).select("msg_id", "message").persist()
+    return cut_lineage(split.where((F.col("labels") == 1) & (F.col("split") == "train")).select("msg_id", "message"))
 
 
 def spam_char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import logon as lg
 from quarry.operators.forest import fit_isolation_forest, score_isolation_forest
 from quarry.operators.projection import principal_components, project
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 
@@ -118,7 +119,7 @@ def hunt(daily: DataFrame, output: str | None = None, contamination: float = 0.0
     forest = fit_isolation_forest(feats, lg.FEATURES, n_trees=n_trees, sample_size=sample_size, seed=seed)
     # Scores feed the quantile, the flags, the scaling and the projection; keep
     # them rather than walking the forest once per use.
-    scored = score_isolation_forest(feats, forest, lg.FEATURES).persist()
+    scored = cut_lineage(score_isolation_forest(feats, forest, lg.FEATURES))
     flagged = lg.flag_outliers(scored, contamination=contamination)
     kept = flagged.where(F.col("SuccessfulLogons") > 0)
     cols = [f"{c}_scaled" for c in lg.FEATURES]
