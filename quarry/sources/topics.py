@@ -77,9 +77,15 @@ def as_records(df: DataFrame, topic: str | Column, value: Column, partition: Col
         timestamp.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
 
 
-def publish_batch(records: DataFrame, path: str) -> None:
+def publish_batch(records: DataFrame, path: str, kafka: dict[str, str] | None = None) -> None:
     """Append the records that a file topic does not hold yet, by topic, partition and
-    offset.  A rerun adds no file, so streams that follow the topic see nothing twice."""
+    offset.  A rerun adds no file, so streams that follow the topic see nothing twice.
+
+    With ``kafka`` (``kafka.bootstrap.servers`` and further options) the records go to
+    that broker instead.  It numbers them itself, so there a rerun sends them again."""
+    if kafka:
+        records.select("key", "value", "topic").write.format("kafka").options(**kafka).save()
+        return
     spark = records.sparkSession
     place = ["topic", "partition", "offset"]
     records = records.select(*RECORD_COLUMNS)

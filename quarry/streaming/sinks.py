@@ -51,18 +51,32 @@ def _dynamic_overwrite(spark: SparkSession):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
+def _follow(spark: SparkSession, path: str, topic: str, kafka: dict[str, str] | None, **file_options) -> DataFrame:
+    """A topic of the broker that ``kafka`` names, or of the file topic at ``path``."""
+    if kafka:
+        return stream_topic(spark, path, fmt="kafka", options={"subscribe": topic, **kafka})
+    return stream_topic(spark, path, topic, **file_options)
+
+
 def start_cleaner(spark: SparkSession, source: str, clean_path: str, quarantine_path: str,
                   checkpoint: str, topic: str = "water-raw", interval: str | None = "5 seconds",
-                  seed: str = sn.IMPUTE_SEED, max_files_per_trigger: int | None = None
-                  ) -> tuple[StreamingQuery, StreamingQuery]:
+                  seed: str = sn.IMPUTE_SEED, max_files_per_trigger: int | None = None,
+                  kafka: dict[str, str] | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the cleaner: raw topic -> clean topic, and raw topic -> quarantine.
-    Returns both queries; each has its own checkpoint under ``checkpoint``."""
-    raw = stream_topic(spark, source, topic, max_files_per_trigger=max_files_per_trigger)
+    Returns both queries; each has its own checkpoint under ``checkpoint``.
+
+    With ``kafka`` (``kafka.bootstrap.servers`` and further options) both topics are that
+    broker's, and only the quarantine is a folder.  A broker can get a record twice when
+    a batch is repeated after a failure; the record's key names its place in the raw topic."""
+    raw = _follow(spark, source, topic, kafka, max_files_per_trigger=max_files_per_trigger)
     clean = sn.clean_records(raw, seed)
     out = as_records(clean, CLEAN_TOPIC, F.col("json"), F.col("partition"), F.col("offset"),
                      F.col("timestamp"), key=sn.water_data_id())
-    q_clean = _trigger(out.writeStream.format("parquet").option("path", clean_path)
-                       .option("checkpointLocation", f"{checkpoint}/clean"), interval).start()
+    if kafka:
+        writer = out.select("key", "value", "topic").writeStream.format("kafka").options(**kafka)
+    else:
+        writer = out.writeStream.format("parquet").option("path", clean_path)
+    q_clean = _trigger(writer.option("checkpointLocation", f"{checkpoint}/clean"), interval).start()
     bad = sn.quarantine(raw)
     q_bad = _trigger(bad.writeStream.format("parquet").option("path", quarantine_path)
                      .option("checkpointLocation", f"{checkpoint}/quarantine"), interval).start()
@@ -95,9 +109,10 @@ def write_points_batch(batch: DataFrame, batch_id: int, target: str, lines: str
 
 
 def start_points_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
-                      interval: str | None = None, lines: str | None = None) -> StreamingQuery:
+                      interval: str | None = None, lines: str | None = None,
+                      kafka: dict[str, str] | None = None) -> StreamingQuery:
     """Consume the clean topic into time-series points (and line files)."""
-    src = stream_topic(spark, clean_path)
+    src = _follow(spark, clean_path, CLEAN_TOPIC, kafka)
     return _trigger(src.writeStream.foreachBatch(lambda b, i: write_points_batch(b, i, target, lines))
                     .option("checkpointLocation", checkpoint), interval).start()
 
@@ -159,8 +174,8 @@ def run_number(spark: SparkSession, target: str, checkpoint: str) -> int:
 
 
 def start_items_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
-                     interval: str | None = None) -> StreamingQuery:
-    src = stream_topic(spark, clean_path)
+                     interval: str | None = None, kafka: dict[str, str] | None = None) -> StreamingQuery:
+    src = _follow(spark, clean_path, CLEAN_TOPIC, kafka)
     run = run_number(spark, target, checkpoint)
     return _trigger(src.writeStream.foreachBatch(lambda b, i: upsert_items_batch(b, i, target, run))
                     .option("checkpointLocation", checkpoint), interval).start()
@@ -199,8 +214,9 @@ def archive_batch(batch: DataFrame, batch_id: int, target: str) -> None:
 
 
 def start_archive(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  topic: str = "water-mirror", interval: str | None = None) -> StreamingQuery:
-    src = stream_topic(spark, source, topic)
+                  topic: str = "water-mirror", interval: str | None = None,
+                  kafka: dict[str, str] | None = None) -> StreamingQuery:
+    src = _follow(spark, source, topic, kafka)
     return _trigger(src.writeStream.foreachBatch(lambda b, i: archive_batch(b, i, target))
                     .option("checkpointLocation", checkpoint), interval).start()
 
