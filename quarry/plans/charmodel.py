@@ -32,7 +32,7 @@ def spam_char_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def char_window_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot cell indices of every window and its next character."""
     texts = spam_training_messages(spark, data_dir)
-    return cm.encode_windows(cm.char_windows(texts), cm.char_vocabulary(texts))
+    return cm.encode_windows(texts, cm.char_vocabulary(texts))
 
 
 def char_ngram_model(spark: SparkSession, data_dir: str) -> DataFrame:

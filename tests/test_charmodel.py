@@ -32,13 +32,11 @@ def test_window_example_and_short_texts(spark):
     assert {r["msg_id"] for r in rows} == {1}
 
 
-def test_encoding_join_path_equals_map_path(spark, monkeypatch):
-    texts = plans.spam_training_messages(spark, SF_SMALL)
-    wins, vocab = cm.char_windows(texts), cm.char_vocabulary(texts)
-    via_map = cm.encode_windows(wins, vocab)
-    monkeypatch.setattr(cm, "MAP_LIMIT", 0)
-    via_join = cm.encode_windows(wins, vocab)
-    assert via_map.exceptAll(via_join).count() == 0 and via_map.count() == via_join.count()
+def test_encoding_by_hand(spark):
+    texts = spark.createDataFrame([(1, "abca"), (1, "cab"), (2, "ab"), (3, ""), (4, None)], "msg_id long, message string")
+    rows = cm.encode_windows(texts, cm.char_vocabulary(texts), width=2).collect()
+    assert sorted((r["msg_id"], r["pos"], r["x_idx"], r["y_idx"]) for r in rows) == [
+        (1, 0, [0, 4], 2), (1, 0, [2, 3], 1), (1, 1, [1, 5], 0)]
 
 
 def test_oversample_rows_follow_the_vocabulary(spark):
