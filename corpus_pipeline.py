@@ -31,7 +31,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Runs of three or more lines stay only where they occur first."""
+    """Runs of at least three lines or 50 words stay only where they occur first."""
     return _left_over(drop_repeated_lines(docs), docs)
 
 

@@ -3,7 +3,10 @@
 Every window of ``lines`` consecutive lines has its smallest line hash as a
 fingerprint, so any repeated run of that length shares one with its earlier copy.
 Fingerprints meet by value (``repeats``), the lines around them are compared on
-both sides, and matching windows that overlap grow into one run.  Later runs go."""
+both sides, and matching windows that overlap grow into one run.  Later runs go.
+
+Fewer lines count as a run if they hold many words, such as a long paragraph or a
+document of one line.  Each such window is its own fingerprint."""
 
 from __future__ import annotations
 
@@ -14,14 +17,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import (deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
+from quarry.llm.repeats import (Runs, deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
                                 with_ranges)
-from quarry.llm.rolling import line_units, merged, prefix_sums, span_hashes
+from quarry.llm.rolling import Units, line_units, merged, prefix_sums, span_hashes, words_before
 from quarry.session import ship_package
 from quarry.sources.tables import table_path
 
 #: Bytes of text whose lines are compared at once.
 COMPARED_BYTES = 1 << 24
+#: Words that make a run of fewer lines.
+MANY_WORDS = 50
+
+
+def _wordy_windows(lines: int, words: int):
+    """Per slice: windows of fewer than ``lines`` lines with at least ``words`` words."""
+
+    def windows(data: np.ndarray, units: Units) -> Runs:
+        before, sums = words_before(data, units), prefix_sums(units.codes)
+        sizes = np.concatenate(([0], np.cumsum(units.ends - units.starts)))
+        doc = np.searchsorted(units.limits, np.arange(len(units.codes)), side="right")
+        found = [(np.zeros(0, dtype=np.int64),) * 4]
+        for n in range(1, min(lines, len(doc) + 1)):
+            start = np.flatnonzero((before[n:] - before[:-n] >= words) & (doc[n - 1:] == doc[:len(doc) - n + 1]))
+            stop = start + n
+            digest = (before[stop] - before[start]) << 32 | (sizes[stop] - sizes[start])
+            found.append((start, stop, span_hashes(sums, start, stop).view(np.int64), digest))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
+    return windows
 
 
 def _later_windows(lines: int):
@@ -36,7 +59,7 @@ def _later_windows(lines: int):
         for part in whole_keys(keys, np.array([len(t) for t in texts], dtype=np.int64), COMPARED_BYTES):
             sizes = np.array([len(t) for t in texts[part]])
             units = line_units(np.frombuffer(b"".join(texts[part]), dtype=np.uint8), np.concatenate(([0], np.cumsum(sizes))))
-            count = np.diff(units.limits) - lines + 1
+            count = np.maximum(np.diff(units.limits) - lines + 1, 0)
             text = np.repeat(np.arange(len(count)), count)
             offset = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
             at = units.limits[text] + offset
@@ -53,14 +76,15 @@ def _later_windows(lines: int):
     return search
 
 
-def mark_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
+def mark_repeated_lines(docs: DataFrame, lines: int = 3, words: int = MANY_WORDS) -> DataFrame:
     """``docs`` with a column ``_ranges`` of packed ranges of lines, blank lines not
-    counted, that lie in a run of ``lines`` lines which also starts earlier.
+    counted, that lie in a run which also starts earlier.  A run has at least ``lines``
+    lines or at least ``words`` words.
 
-    Null texts and texts of fewer lines have none.  Rows without an id take no part;
-    rows that repeat an id count as one document."""
+    Null texts and shorter texts have none.  Rows without an id take no part; rows that
+    repeat an id count as one document."""
     ship_package(docs.sparkSession)
-    runs = settle_copies(deal_runs(docs, line_units, lines, 1, True), True)
+    runs = settle_copies(deal_runs(docs, line_units, lines, 1, True, _wordy_windows(lines, words)), True)
     found = fetch_texts(docs, runs, line_units, lines, 1).groupBy("bucket").applyInArrow(
         _later_windows(lines), "doc_id long, range long")
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
@@ -82,11 +106,11 @@ def kept_lines(text: bytes, packed: list[int]) -> tuple[bytes, int, int]:
     return b"".join([*kept, text[at:]]), n, int((ends - starts).sum())
 
 
-def drop_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, lines: int = 3, words: int = MANY_WORDS) -> DataFrame:
     """``docs`` with later repeated runs of lines cut out of ``text``, and two columns
     n_lines and n_removed.  Documents without such runs keep their text as it is;
     null stays null and has no lines."""
-    marked = mark_repeated_lines(docs, lines)
+    marked = mark_repeated_lines(docs, lines, words)
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +134,7 @@ def drop_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines that aren't blank, how many lie in runs of three lines
-    that also start earlier, and the SHA-256 of the remaining text."""
+    or 50 words that also start earlier, and the SHA-256 of the remaining text."""
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     return drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -31,6 +31,8 @@ from quarry.llm.rolling import Units, anchored_runs, merged, prefix_sums, span_h
 from quarry.session import scratch_path
 
 Unit = Callable[[np.ndarray, np.ndarray], Units]
+#: First unit, end, key and digest of each run.
+Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 _LISTS = ("keys", "digests", "docs", "ranges", "copy_docs", "copy_ranges")
 _RUNS = "bucket int, " + ", ".join(f"{name} array<bigint>" for name in _LISTS)
 #: Differing texts from which on a key is dealt out anew by longer anchors.
@@ -68,9 +70,11 @@ def _lists(bucket: np.ndarray, n: int, columns: list[np.ndarray]) -> list[pa.Arr
     return [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in columns]
 
 
-def deal_runs(docs: DataFrame, unit: Unit, window: int, gram: int, same_document: bool) -> DataFrame:
+def deal_runs(docs: DataFrame, unit: Unit, window: int, gram: int, same_document: bool,
+              also: Callable[[np.ndarray, Units], Runs] | None = None) -> DataFrame:
     """One row per batch and bucket with the runs of that batch's documents.
-    ``same_document``: whether an earlier holder in the same document counts."""
+    ``same_document``: whether an earlier holder in the same document counts.  ``also``
+    gives further runs of a slice, which are repeated only as a whole."""
     n = buckets_for(docs)
 
     def pack(found: list[list[np.ndarray]]) -> pa.RecordBatch:
@@ -90,8 +94,10 @@ def deal_runs(docs: DataFrame, unit: Unit, window: int, gram: int, same_document
             for row, end, data, bounds in text_slices(batch.column(1)):
                 units = unit(data, bounds)
                 start, stop, key = anchored_runs(units.codes, units.limits, window, gram)
-                doc = np.searchsorted(units.limits, start, side="right") - 1
                 digest = span_hashes(prefix_sums(units.codes), start, stop).view(np.int64)
+                if also:
+                    start, stop, key, digest = (np.concatenate(c) for c in zip((start, stop, key, digest), also(data, units)))
+                doc = np.searchsorted(units.limits, start, side="right") - 1
                 base = units.limits[doc]
                 found.append([key, digest, ids[row:end][doc].astype(np.int64), pack_range(start - base, stop - base)])
                 held += len(data)

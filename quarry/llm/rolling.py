@@ -94,6 +94,15 @@ def line_units(data: np.ndarray, bounds: np.ndarray) -> Units:
     return Units(span_hashes(prefix_sums(_BYTE_CODES[data]), starts, ends), np.searchsorted(starts, bounds), starts, ends)
 
 
+def words_before(data: np.ndarray, lines: Units) -> np.ndarray:
+    """Words before each line and, last, in all lines of a slice."""
+    dark = ~_WHITE[data]
+    dark[1:] &= ~dark[:-1]  # first bytes of words
+    dark[lines.starts] = ~_WHITE[data[lines.starts]]
+    begun = np.concatenate(([0], np.cumsum(dark)))
+    return np.concatenate(([0], np.cumsum(begun[lines.ends] - begun[lines.starts])))
+
+
 def window_minima(codes: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window of ``window`` units: the position and the hash of its
     smallest ``gram``-unit gram (the leftmost on ties).  Both depend on the

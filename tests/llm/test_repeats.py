@@ -16,8 +16,9 @@ from quarry.llm.repeated_words import kept_words, mark_repeated_words
 from quarry.llm.suffixes import maximal_repeats, prefix_intervals
 
 
-def windows_after_first(sequences: dict[int, list], size: int, same_document: bool) -> dict[int, list[bool]]:
-    """Which items lie in a window that starts earlier, by comparing every window."""
+def windows_after_first(sequences: dict[int, list], size: int, same_document: bool,
+                        counts=lambda window: True) -> dict[int, list[bool]]:
+    """Which items lie in a window that counts and starts earlier, by comparing every window."""
     first: dict[tuple, tuple[int, int]] = {}
     for doc in sorted(sequences):
         items = sequences[doc]
@@ -27,7 +28,7 @@ def windows_after_first(sequences: dict[int, list], size: int, same_document: bo
     for doc, items in sequences.items():
         for i in range(len(items) - size + 1):
             holder = first[tuple(items[i:i + size])]
-            if holder[0] < doc or same_document and holder < (doc, i):
+            if (holder[0] < doc or same_document and holder < (doc, i)) and counts(items[i:i + size]):
                 gone[doc][i:i + size] = [True] * size
     return gone
 
@@ -66,6 +67,10 @@ def test_repeated_lines(docs, texts, lines):
     data = {i: [line for line in (t or "").split("\n") if line.strip()] for i, t in texts.items()}
     want = windows_after_first(data, lines, True)
     assert any(map(any, want.values()))
+    for size in range(1, lines):
+        wordy = windows_after_first(data, size, True, lambda run: len(" ".join(run).split()) >= 50)
+        assert any(map(any, wordy.values()))
+        want = {doc: [a or b for a, b in zip(gone, wordy[doc])] for doc, gone in want.items()}
     for row in drop_repeated_lines(docs, lines).collect():
         assert (row.n_lines, row.n_removed) == (len(data[row.doc_id]), sum(want[row.doc_id])), row.doc_id
         kept = [line for line in (row.text or "").split("\n") if line.strip()]
@@ -74,6 +79,15 @@ def test_repeated_lines(docs, texts, lines):
         assert (row.text is None) == (texts[row.doc_id] is None)
 
 
+def test_long_paragraphs_and_short_documents_repeat_alone(spark, scratch):
+    long, half = " ".join(f"word{i}" for i in range(50)), " ".join(f"part{i}" for i in range(25))
+    made = [long, f"before\n{long}\nafter", f"{half}\n\n{half}!", f"{half}\n{half}!", f"other\n{half}", "short", "short"]
+    spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").write.parquet(f"{scratch}/t")
+    rows = drop_repeated_lines(spark.read.parquet(f"{scratch}/t")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [0, 1, 0, 2, 0, 0, 0]
+    assert [r.text for r in rows] == [long, "before\nafter", made[2], "", made[4], "short", "short"]
+
+
 def test_cut_text_is_valid_and_other_columns_stay(docs, texts):
     cut = drop_repeated_bytes(docs, 24)
     assert cut.columns == [*docs.columns, "n_removed"]
