@@ -5,7 +5,12 @@ projections into cells.  A neighbour's displacement along such a direction is
 Gaussian as well, so the probability that it lies in a given cell is known.  A query
 visits the cells around its own in that order until the probabilities of the
 visited cells add up to a target, in every table.  The union of what it meets is
-ranked by exact cosine."""
+ranked by exact cosine.
+
+How far neighbours are differs between dense and sparse regions.  Each query takes the
+distance of its own nearest vectors in a sample, which its true neighbours can't
+exceed, and uses cells of a width that suits it.  It also visits the cells of those
+sampled vectors, so it always meets enough candidates."""
 
 from __future__ import annotations
 
@@ -26,22 +31,32 @@ from quarry.sources.tables import table_path
 TABLES, DIRECTIONS, CELL_WIDTH, SEED = 10, 12, 2.5, 5
 #: Probability of meeting a neighbour in one table, and the most cells to rank for it.
 TARGET, CELLS = 0.25, 1024
-#: Vectors sampled to estimate how far neighbours are.
-SAMPLE = 2000
+#: Vectors sampled to estimate how far neighbours are, and the least distance assumed.
+SAMPLE, NEAREST = 2000, 0.1
+#: Cells of one level are wider by this factor than those of the level before.
+LEVEL = 2 ** 0.5
 #: Queries that are sent to the executors together, and vectors compared at once.
 QUERY_BLOCK, VECTOR_BLOCK = 2000, 4096
 
 
 class Hashing(NamedTuple):
-    """Directions, offsets and cell width of all tables, and the assumed distance."""
+    """Directions of all tables, and offsets as parts of a cell."""
 
     directions: np.ndarray
     offsets: np.ndarray
-    width: float
-    distance: float
 
-    def cells(self, projected: np.ndarray) -> np.ndarray:
-        return np.floor(projected / self.width).astype(np.int64)
+    def places(self, vectors: np.ndarray, table: int, level: int) -> np.ndarray:
+        """Projections in cell widths; their whole parts are the cells."""
+        return vectors @ self.directions[table] / (CELL_WIDTH * NEAREST * LEVEL ** level) + self.offsets[table]
+
+
+class Visits(NamedTuple):
+    """Cells that queries visit in one table at one level."""
+
+    table: int
+    level: int
+    query: np.ndarray
+    code: np.ndarray
 
 
 def _normal(x: np.ndarray) -> np.ndarray:
@@ -57,15 +72,15 @@ def cell_codes(cells: np.ndarray) -> np.ndarray:
     return code
 
 
-def probes(hashing: Hashing, queries: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, cell code) of the cells to visit in one table, likeliest first."""
-    projected = queries @ hashing.directions[table] + hashing.offsets[table]
-    home, steps = hashing.cells(projected), np.arange(-2, 3)
-    low = ((home[:, :, None] + steps) * hashing.width - projected[:, :, None]) / hashing.distance
-    chance = _normal(low + hashing.width / hashing.distance) - _normal(low)
-    best, moves = np.ones((len(queries), 1)), np.zeros((len(queries), 1, 0), dtype=np.int64)
+def probes(places: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query, cell code) of the cells to visit in one table, likeliest first.
+    ``spread``: each query's assumed distance in cell widths."""
+    home, steps = np.floor(places).astype(np.int64), np.arange(-2, 3)
+    low = (home[:, :, None] + steps - places[:, :, None]) / spread[:, None, None]
+    chance = _normal(low + 1 / spread[:, None, None]) - _normal(low)
+    best, moves = np.ones((len(places), 1)), np.zeros((len(places), 1, 0), dtype=np.int64)
     for i in range(DIRECTIONS):
-        product = (best[:, :, None] * chance[:, None, i]).reshape(len(queries), -1)
+        product = (best[:, :, None] * chance[:, None, i]).reshape(len(places), -1)
         order = np.argsort(-product, axis=1)[:, :CELLS]
         best = np.take_along_axis(product, order, axis=1)
         moved = np.take_along_axis(moves, (order // len(steps))[:, :, None], axis=1)
@@ -75,6 +90,26 @@ def probes(hashing: Hashing, queries: np.ndarray, table: int) -> tuple[np.ndarra
     return query, cell_codes(home[query] + moves[query, rank])
 
 
+def plan_visits(hashing: Hashing, queries: np.ndarray, sample: np.ndarray, k: int) -> list[Visits]:
+    """The cells each query visits, by the distance of its nearest sampled vectors."""
+    likeness = queries @ sample.T
+    # One of the k + 1 nearest can be the query itself.
+    near = np.argsort(-likeness, axis=1)[:, :k + 1]
+    kth = np.take_along_axis(likeness, near[:, -1:], axis=1)[:, 0]
+    distance = np.sqrt(np.maximum(2 - 2 * kth, NEAREST ** 2))
+    levels = np.ceil(np.log(distance / NEAREST) / np.log(LEVEL) - 1e-9).astype(np.int64)
+    visits = []
+    for level in np.unique(levels).tolist():
+        at = np.flatnonzero(levels == level)
+        spread = distance[at] / (CELL_WIDTH * NEAREST * LEVEL ** level)
+        for table in range(TABLES):
+            query, code = probes(hashing.places(queries[at], table, level), spread)
+            met = cell_codes(np.floor(hashing.places(sample, table, level)).astype(np.int64))[near[at]]
+            visits.append(Visits(table, level, np.concatenate((at[query], np.repeat(at, near.shape[1]))),
+                                 np.concatenate((code, met.ravel()))))
+    return visits
+
+
 def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """Rows (id, v): vectors as doubles, without null, zero and non-finite ones and
     those of another length than most."""
@@ -110,16 +145,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     distinct = cut_lineage(rows.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
                            .groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")))
     sample = distinct.orderBy(F.xxhash64("v")).limit(SAMPLE).select("v").toArrow()
-    if len(sample) < 2:
-        hashing = None
-    else:
+    if len(sample) >= 2:
         unit = _unit(_rows(sample.column(0).combine_chunks()))
-        likeness = unit[:200] @ unit.T
-        kth = np.sort(likeness, axis=1)[:, -min(k + 1, len(unit))]
-        distance = float(np.sqrt(max(2 - 2 * np.median(kth), 0.01)))
         draw = np.random.default_rng(SEED)
-        hashing = Hashing(draw.normal(size=(TABLES, unit.shape[1], DIRECTIONS)),
-                          draw.uniform(0, CELL_WIDTH * distance, (TABLES, DIRECTIONS)), CELL_WIDTH * distance, distance)
+        hashing = Hashing(draw.normal(size=(TABLES, unit.shape[1], DIRECTIONS)), draw.uniform(size=(TABLES, DIRECTIONS)))
+    else:
+        hashing = None
 
     queries = vectors.where(is_query).select(F.col(key).alias("_q")).distinct().join(rows, F.col("_q") == F.col("id")).select("id", "v").distinct()
     blocks = -(-queries.count() // QUERY_BLOCK)
@@ -130,7 +161,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
         if not len(part):
             continue
         ids, q = part.column("id").to_numpy(), _unit(_rows(part.column("v").combine_chunks()))
-        visits = [probes(hashing, q, t) for t in range(TABLES)] if hashing else []
+        visits = plan_visits(hashing, q, unit, k) if hashing else []
         sent = spark.sparkContext.broadcast((ids, q, visits, hashing))
         found = found.unionByName(distinct.select("v", "ids").mapInArrow(_search(sent, k), schema))
     pairs = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("query_id != vec_id")
@@ -148,8 +179,8 @@ def _search(sent, k: int):
                 part = batch.slice(row, VECTOR_BLOCK)
                 x = _unit(_rows(part.column(0)))
                 met = np.zeros((len(q), len(x)), dtype=bool) if visits else np.ones((len(q), len(x)), dtype=bool)
-                for table, (query, code) in enumerate(visits):
-                    own = cell_codes(hashing.cells(x @ hashing.directions[table] + hashing.offsets[table]))
+                for table, level, query, code in visits:
+                    own = cell_codes(np.floor(hashing.places(x, table, level)).astype(np.int64))
                     cells, cell = np.unique(own, return_inverse=True)
                     at = np.minimum(np.searchsorted(cells, code), len(cells) - 1)
                     hit = cells[at] == code

@@ -122,3 +122,20 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 5 * len(got)
     assert [i for i, _ in got[500]] == [7, 501, 502, 503, 504]
     assert nearest(table.where("vec_id < 0"), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_neighbours_in_dense_and_sparse_regions(spark):
+    """Most vectors lie in tight clusters; the others are far from each other."""
+    draw = np.random.default_rng(4)
+    dense = np.repeat(draw.normal(size=(30, 24)), 150, axis=0)
+    made = np.concatenate((dense + 0.05 * draw.normal(size=dense.shape), draw.normal(size=(900, 24))))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    got: dict[int, set[int]] = {}
+    for r in nearest(table.repartition(3), F.col("vec_id") % 30 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(got) == list(range(0, len(made), 30))
+    assert {len(found) for found in got.values()} == {5}
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    for region in (range(0, len(dense), 30), range(len(dense), len(made), 30)):
+        best = {q: np.argsort(-(unit @ unit[q]))[1:6].tolist() for q in region}
+        assert sum(len(got[q] & set(b)) for q, b in best.items()) >= 0.9 * 5 * len(best)
