@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import (Runs, deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
-                                with_ranges)
+from quarry.llm.repeats import (Runs, deal_runs, fetch_texts, search_texts, settle_copies, union_ranges, unpack_range,
+                                whole_keys, with_ranges)
 from quarry.llm.rolling import Units, line_units, merged, prefix_sums, span_hashes, words_before
 from quarry.session import ship_package
 from quarry.sources.tables import table_path
@@ -85,8 +85,7 @@ def mark_repeated_lines(docs: DataFrame, lines: int = 3, words: int = MANY_WORDS
     repeat an id count as one document."""
     ship_package(docs.sparkSession)
     runs = settle_copies(deal_runs(docs, line_units, lines, 1, True, _wordy_windows(lines, words)), True)
-    found = fetch_texts(docs, runs, line_units, lines, 1).groupBy("bucket").applyInArrow(
-        _later_windows(lines), "doc_id long, range long")
+    found = search_texts(fetch_texts(docs, runs, line_units, lines, True), _later_windows(lines), True)
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 
 

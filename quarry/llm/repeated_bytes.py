@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import (deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
-                                with_ranges)
+from quarry.llm.repeats import (deal_runs, fetch_texts, search_texts, settle_copies, union_ranges, unpack_range,
+                                whole_keys, with_ranges)
 from quarry.llm.rolling import byte_units, merged
 from quarry.llm.suffixes import maximal_repeats
 from quarry.session import ship_package
@@ -62,8 +62,8 @@ def mark_repeated_bytes(docs: DataFrame, length: int = 100, gram: int | None = N
     ship_package(docs.sparkSession)
     gram = gram or max(1, length // 3)
     runs = settle_copies(deal_runs(docs, byte_units, length, gram, True), True)
-    texts = fetch_texts(docs, runs, byte_units, length, gram)
-    found = texts.groupBy("bucket").applyInArrow(_later_occurrences(length, array_bytes), "doc_id long, range long")
+    texts = fetch_texts(docs, runs, byte_units, length, True)
+    found = search_texts(texts, _later_occurrences(length, array_bytes), True)
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 
 

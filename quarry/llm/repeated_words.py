@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.fm_index import FMIndex
-from quarry.llm.repeats import (deal_runs, fetch_texts, settle_copies, union_ranges, unpack_range, whole_keys,
-                                with_ranges)
+from quarry.llm.repeats import (deal_runs, fetch_texts, search_texts, settle_copies, union_ranges, unpack_range,
+                                whole_keys, with_ranges)
 from quarry.llm.rolling import merged, word_units
 from quarry.session import ship_package
 from quarry.sources.tables import table_path
@@ -63,8 +63,7 @@ def mark_repeated_words(docs: DataFrame, window: int = 50, gram: int | None = No
     ship_package(docs.sparkSession)
     gram = gram or max(1, window // 3)
     runs = settle_copies(deal_runs(docs, word_units, window, gram, False), False)
-    found = fetch_texts(docs, runs, word_units, window, gram).groupBy("bucket").applyInArrow(
-        _matches(window, index_bytes), "doc_id long, range long")
+    found = search_texts(fetch_texts(docs, runs, word_units, window, False), _matches(window, index_bytes), False)
     return with_ranges(docs, runs.where(F.col("key").isNull()), found)
 
 

@@ -10,9 +10,10 @@ equal windows always have equal anchor keys, and Spark deals runs out by key.
    identical to an earlier run is a later copy.  What is left are the first
    holders of differing texts with one key.
 3. The caller fetches the texts of those (``fetch_texts``) and lets its index
-   decide, bucket by bucket, which of their windows are repeated.  An anchor inside a
-   very common line meets many different surroundings; such runs are cut again by
-   longer anchors, which tell the surroundings apart, and spread over all buckets.
+   decide, bucket by bucket, which of their windows are repeated (``search_texts``).
+   An anchor inside a very common passage meets many different surroundings, and an
+   index over all of them would grow with the table.  Such runs are cut into single
+   windows, each with a key of its own, and equal windows are settled like equal runs.
 4. ``with_ranges`` brings all repeated ranges back to their documents.
 
 Copies inside one batch of rows are settled before the shuffle, so a passage that
@@ -24,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,12 @@ Unit = Callable[[np.ndarray, np.ndarray], Units]
 #: First unit, end, key and digest of each run.
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 _LISTS = ("keys", "digests", "docs", "ranges", "copy_docs", "copy_ranges")
+_FOUND = pa.schema([("doc_id", pa.int64()), ("range", pa.int64())])
 _RUNS = "bucket int, " + ", ".join(f"{name} array<bigint>" for name in _LISTS)
-#: Differing texts from which on a key is dealt out anew by longer anchors.
+#: Differing texts from which on the runs of a key are dealt out window by window.
 CROWD = 400
+#: Windows of such runs that are settled together before the shuffle.
+_PACK_WINDOWS = 1 << 20
 #: Bytes of text whose runs are packed together.
 _PACK_BYTES = 64 << 20
 
@@ -163,26 +168,47 @@ def union_ranges(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.T
     return pa.table({"doc_id": ids[start >> 32], "range": pack_range(start & 0xFFFFFFFF, end & 0xFFFFFFFF)})
 
 
-def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
-    """Rows (bucket, key, doc_id, range, text) for the runs that have a key.  Runs of a
-    crowded key come as shorter runs with keys of their own."""
+def _split_copies(windows: list[np.ndarray], same_document: bool) -> tuple[list[np.ndarray], pa.Table]:
+    """From (key, anchor, doc_id, range) of windows: the first holders among them, and
+    rows (doc_id, range) for all later ones."""
+    order, first = _later_copies(*windows)
+    windows = [c[order] for c in windows]
+    _, _, docs, ranges = windows
+    copy = (docs != docs[first]) | ((ranges != ranges[first]) & same_document)
+    return [c[~copy] for c in windows], union_ranges([(docs[copy], *unpack_range(ranges[copy]))])
+
+
+def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit, window: int, same_document: bool) -> DataFrame:
+    """Rows (bucket, key, anchor, doc_id, range, text) for the runs that have a key.
+
+    Runs of a crowded key come as single windows without text; ``anchor`` is the key they
+    had.  Windows that repeat one of the same task have no key either."""
     n = buckets_for(docs)
-    longer = max(gram, window - max(1, (window - gram) // 4))
+    names = ["bucket", "key", "anchor", "doc_id", "range", "text"]
 
-    def spread(texts: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-        """Cut texts that begin at unit ``at`` anew: text, key, range and text of each run."""
-        joined = b"".join(texts)
-        units = unit(np.frombuffer(joined, dtype=np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
-        start, stop, key = anchored_runs(units.codes, units.limits, window, longer)
+    def windows_of(texts: list[bytes], at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, key and range of every window of texts that begin at unit ``at``."""
+        units = unit(np.frombuffer(b"".join(texts), dtype=np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
+        start, stop, key = anchored_runs(units.codes, units.limits, window, window)
         owner = np.searchsorted(units.limits, start, side="right") - 1
         move = at[owner] - units.limits[owner]
-        cuts = zip(units.starts[start].tolist(), units.ends[stop - 1].tolist())
-        return owner, key, pack_range(start + move, stop + move), [joined[a:b] for a, b in cuts]
+        return owner, key, pack_range(start + move, stop + move)
+
+    def pack(windows: list[list[np.ndarray]]) -> pa.RecordBatch:
+        (key, anchor, doc, packed), late = _split_copies([np.concatenate(c) for c in zip(*windows)], same_document)
+        late_doc, late_range = (late.column(c).to_numpy() for c in ("doc_id", "range"))
+        none = pa.nulls(len(late_doc), pa.int64())
+        bucket = np.concatenate((key % n, (late_doc * 31 + (late_range >> 32)) % n)).astype(np.int32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket), pa.concat_arrays([pa.array(key), none]), pa.concat_arrays([pa.array(anchor), none]),
+             pa.array(np.concatenate((doc, late_doc))), pa.array(np.concatenate((packed, late_range))),
+             pa.nulls(len(bucket), pa.binary())], names)
 
     wanted = (runs.where(F.col("key").isNotNull()).groupBy(F.col("doc_id").alias("_id"))
               .agg(F.collect_list("range").alias("_ranges"), F.collect_list("key").alias("_keys"), F.collect_list("crowded").alias("_crowded")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows, held = [], 0
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1)
             for row, end, data, bounds in text_slices(texts):
@@ -197,19 +223,39 @@ def fetch_texts(docs: DataFrame, runs: DataFrame, unit: Unit, window: int, gram:
                 doc, packed, key, start, stop, crowded = (x[fits] for x in (doc, packed, key, start, stop, crowded))
                 first, last = units.starts[units.limits[doc] + start], units.ends[units.limits[doc] + stop - 1]
                 text = [buffer[a:b] for a, b in zip(first.tolist(), last.tolist())]
+                owners = ids.slice(row, end - row).to_numpy(zero_copy_only=False).astype(np.int64)[doc]
                 if crowded.any():
                     many, plain = np.flatnonzero(crowded), np.flatnonzero(~crowded)
-                    owner, new_key, new_range, new_text = spread([text[i] for i in many], start[many])
-                    doc, key, packed = (np.concatenate((old[plain], new)) for old, new in (
-                        (doc, doc[many][owner]), (key, new_key), (packed, new_range)))
-                    text = [*(text[i] for i in plain), *new_text]
+                    owner, new_key, new_range = windows_of([text[i] for i in many], start[many])
+                    windows.append([new_key, key[many][owner], owners[many][owner], new_range])
+                    held += len(new_key)
+                    if held >= _PACK_WINDOWS:
+                        yield pack(windows)
+                        windows, held = [], 0
+                    owners, key, packed, text = owners[plain], key[plain], packed[plain], [text[i] for i in plain]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((key % n).astype(np.int32)), pa.array(key), ids.slice(row, end - row).take(pa.array(doc)),
-                     pa.array(packed), pa.array(text, pa.binary())], ["bucket", "key", "doc_id", "range", "text"])
+                    [pa.array((key % n).astype(np.int32)), pa.array(key), pa.nulls(len(key), pa.int64()), pa.array(owners),
+                     pa.array(packed), pa.array(text, pa.binary())], names)
+        if windows:
+            yield pack(windows)
 
     return (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id"))
             .select("doc_id", "text", "_ranges", "_keys", "_crowded")
-            .mapInArrow(cut, "bucket int, key long, doc_id long, range long, text binary"))
+            .mapInArrow(cut, "bucket int, key long, anchor long, doc_id long, range long, text binary"))
+
+
+def search_texts(texts: DataFrame, search: Callable[[pa.Table], pa.Table], same_document: bool) -> DataFrame:
+    """Rows (doc_id, range) of all repeated ranges among ``fetch_texts``: ``search`` finds
+    them in a bucket's texts, and equal single windows are settled here."""
+
+    def find(table: pa.Table) -> pa.Table:
+        bare, keyed = table.column("text").is_null(), table.column("key").is_valid()
+        windows = table.filter(pc.and_(bare, keyed))
+        _, late = _split_copies([windows.column(c).to_numpy() for c in ("key", "anchor", "doc_id", "range")], same_document)
+        known = table.filter(pc.invert(keyed)).select(["doc_id", "range"])
+        return pa.concat_tables([t.cast(_FOUND) for t in (search(table.filter(pc.invert(bare))), late, known)])
+
+    return texts.groupBy("bucket").applyInArrow(find, "doc_id long, range long")
 
 
 def with_ranges(docs: DataFrame, *found: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from quarry.llm.fm_index import FMIndex
 from quarry.llm.line_runs import drop_repeated_lines
 from quarry.llm.repeated_bytes import drop_repeated_bytes, kept_parts, mark_repeated_bytes
 from quarry.llm.repeated_words import kept_words, mark_repeated_words
+from quarry.llm.rolling import byte_units
 from quarry.llm.suffixes import maximal_repeats, prefix_intervals
 
 
@@ -97,6 +98,22 @@ def test_cut_text_is_valid_and_other_columns_stay(docs, texts):
             assert row.text == texts[row.doc_id]
 
 
+def test_a_common_passage_does_not_gather_under_one_key(spark, scratch, monkeypatch):
+    """Its edges meet different surroundings in every document."""
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    draw = random.Random(7)
+    passage, *around = ("".join(draw.choices("abcdefgh ", k=300)) for _ in range(401))
+    rows = [(i, text[:150] + passage + text[150:]) for i, text in enumerate(around)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{scratch}/t")
+    docs = spark.read.parquet(f"{scratch}/t")
+    runs = repeats.settle_copies(repeats.deal_runs(docs, byte_units, 100, 33, True), True)
+    assert runs.where("crowded").count() >= 400
+    texts = repeats.fetch_texts(docs, runs, byte_units, 100, True)
+    assert max(r["count"] for r in texts.where("key is not null").groupBy("key").count().collect()) <= 20
+    want = windows_after_first({i: list(t) for i, t in rows}, 100, True)
+    assert {r.doc_id: r.n_removed for r in drop_repeated_bytes(docs).collect()} == {i: sum(w) for i, w in want.items()}
+
+
 def test_repeated_rows_and_missing_ids(spark, scratch):
     text = "one two three four five six seven " * 5
     rows = [(1, text), (1, text), (2, text), (None, text), (None, None)]
