@@ -11,22 +11,33 @@ from quarry.llm.suffixes import common_prefixes, suffix_array
 
 class WaveletTree:
     """Rank queries over an integer sequence: one bit vector per bit of the
-    alphabet, each with running counts, most significant bit first."""
+    alphabet, most significant bit first.  Bits are packed in words of 64, each with
+    the number of ones before it."""
 
     def __init__(self, values: np.ndarray, bits: int) -> None:
-        self.bits, self.zeros, self.ones = bits, [], []
+        self.bits, self.zeros, self.words, self.counts = bits, [], [], []
         for level in range(bits - 1, -1, -1):
             bit = (values >> level) & 1
-            self.ones.append(np.concatenate(([0], np.cumsum(bit, dtype=np.int32))).astype(np.int32))
+            packed = np.zeros(len(bit) // 64 * 8 + 8, dtype=np.uint8)
+            packed[:-(-len(bit) // 8)] = np.packbits(bit.astype(bool), bitorder="little")
+            self.words.append(packed.view("<u8"))
+            ones = np.bitwise_count(self.words[-1])
+            self.counts.append((np.cumsum(ones, dtype=np.int32) - ones).astype(np.int32))
             self.zeros.append(int(len(bit) - bit.sum()))
             values = np.concatenate((values[bit == 0], values[bit == 1]))
 
+    def ones(self, i: int, end: np.ndarray) -> np.ndarray:
+        """Ones before each end in the i-th bit vector."""
+        word = end >> 6
+        below = (np.uint64(1) << (end & 63).astype(np.uint64)) - np.uint64(1)
+        return self.counts[i][word].astype(np.int64) + np.bitwise_count(self.words[i][word] & below)
+
     def rank(self, symbol: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Occurrences of each symbol before each end."""
         begin = np.zeros_like(end)
         for i, level in enumerate(range(self.bits - 1, -1, -1)):
             one = ((symbol >> level) & 1).astype(bool)
-            b, e = self.ones[i][begin], self.ones[i][end]
+            b, e = self.ones(i, begin), self.ones(i, end)
             begin = np.where(one, self.zeros[i] + b, begin - b)
             end = np.where(one, self.zeros[i] + e, end - e)
         return end - begin

@@ -2,7 +2,7 @@
 
 A word goes when it lies in a window of ``window`` words that also occurs in a
 document with a smaller id.  Documents are cut into runs that share an anchor and
-dealt out by it (``repeats``).  Each bucket is a shard: a compressed index over its
+dealt out by it (``repeats``).  Each bucket is a shard: an index over its
 texts, against which the same texts are streamed.  Backward search gives each
 text's matching statistics, and matches of at least ``window`` words with a smaller
 document are the ranges to remove."""

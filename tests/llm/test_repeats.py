@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import repeats
-from quarry.llm.fm_index import FMIndex
+from quarry.llm.fm_index import FMIndex, WaveletTree
 from quarry.llm.line_runs import drop_repeated_lines
 from quarry.llm.repeated_bytes import drop_repeated_bytes, kept_parts, mark_repeated_bytes
 from quarry.llm.repeated_words import kept_words, mark_repeated_words
@@ -169,3 +169,13 @@ def test_matching_statistics_find_all_windows():
         for text, start, end in zip(*FMIndex(words, count, owners).matching_statistics(words, begin, count, owners, window)):
             marked[text][start:end] = [True] * int(end - start)
         assert marked == windows_after_first(dict(enumerate(texts)), window, False), texts
+
+
+@pytest.mark.parametrize("n", [1, 63, 64, 65, 5000])
+def test_wavelet_tree_is_packed(n):
+    values = np.random.default_rng(n).integers(0, 32, n)
+    tree = WaveletTree(values, 5)
+    end = np.arange(n + 1)
+    for symbol in range(32):
+        assert (tree.rank(np.full(n + 1, symbol), end) == np.concatenate(([0], np.cumsum(values == symbol)))).all()
+    assert sum(a.nbytes for a in (*tree.words, *tree.counts)) <= 5 * 12 * (n // 64 + 1)
