@@ -220,3 +220,17 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
                     (F.col("f0") + F.col("f1")) / 2, total))
     rows.append(row("weighted avg", wavg("p"), wavg("r"), wavg("f"), total))
     return per.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def label_report(df: DataFrame, labels: DataFrame, label: str, pred: str) -> DataFrame:
+    """Precision, recall, F1 and support of every code in ``labels`` (label, code), also of
+    those without a row.  Zero denominators give 0."""
+    sides = df.select(F.inline(F.array(
+        F.struct(F.col(label).alias("code"), F.lit(1).alias("own"), F.lit(0).alias("told"), (F.col(label) == F.col(pred)).cast("int").alias("hit")),
+        F.struct(F.col(pred).alias("code"), F.lit(0).alias("own"), F.lit(1).alias("told"), F.lit(0).alias("hit")))))
+    counts = sides.groupBy("code").agg(*[F.sum(c).alias(c) for c in ("own", "told", "hit")])
+    own, told, hit = (F.coalesce(c, F.lit(0)) for c in ("own", "told", "hit"))
+    return labels.join(counts, "code", "left").select(
+        "label", "code", F.coalesce(F.try_divide(hit, told), F.lit(0.0)).alias("precision"),
+        F.coalesce(F.try_divide(hit, own), F.lit(0.0)).alias("recall"),
+        F.coalesce(F.try_divide(2 * hit, own + told), F.lit(0.0)).alias("f1"), own.cast("long").alias("support"))

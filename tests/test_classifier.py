@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import classify as clf
 from quarry.operators import embedding as emb
+from quarry.operators import messages as msg
 from quarry.plans import classifier as plans
 from quarry.plans import reference_sql
 from quarry.sources.tables import read_table
@@ -30,7 +32,7 @@ def test_padding_cuts_and_pads(spark):
 
 def test_word_vectors_vocabulary_is_exact(spark):
     train = plans.split_tokens(spark, SF_MID).where(F.col("split") == "train")
-    _, vectors, mc = emb.fit_word_vectors(train)
+    vectors, mc = emb.fit_word_vectors(train)
     counts = train.select(F.explode("tokens").alias("w")).groupBy("w").count()
     want = {r["w"] for r in counts.where(F.col("count") >= mc).collect()}
     got = {r["word"]: r["vector"] for r in vectors.collect()}
@@ -39,6 +41,76 @@ def test_word_vectors_vocabulary_is_exact(spark):
     assert v.shape[1] == 100 and np.isfinite(v).all() and (np.abs(v).sum(axis=1) > 0).all()
 
 
+def test_words_of_the_same_company_have_close_vectors(spark):
+    # Invented messages about two subjects that share no word.
+    subjects = [["cat", "dog", "bird", "fish"], ["bolt", "nut", "screw", "nail"]]
+    rows = [(i, [subjects[i % 2][(i // 2 + j) % 4] for j in (0, 1, 1 + i % 3)]) for i in range(200)]
+    vectors, _ = emb.fit_word_vectors(spark.createDataFrame(rows, "msg_id long, tokens array<string>"), min_count=1)
+    found = {r["word"]: np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in vectors.collect()}
+    within = min(found[a] @ found[b] for own in subjects for a in own for b in own)
+    across = max(found[a] @ found[b] for a in subjects[0] for b in subjects[1])
+    assert within > 0.5 > across
+
+
+def test_word_vectors_of_no_messages(spark):
+    vectors, mc = emb.fit_word_vectors(spark.createDataFrame([], "msg_id long, tokens array<string>"))
+    assert vectors.count() == 0 and mc == 1
+
+
+def test_mean_vectors_do_not_depend_on_word_order(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 0.5]), ("b", [3.0, 0.0])], "word string, vector array<float>")
+    rows = [(1, ["a", "b", "b", "other"]), (2, ["b", "a", "b"]), (3, ["other"]), (4, [])]
+    means = emb.mean_vectors(spark.createDataFrame(rows, "msg_id long, tokens array<string>"), vectors, 2)
+    got = {r["msg_id"]: r["features"].toArray().tolist() for r in means.collect()}
+    assert got == {1: [7 / 3, 0.5 / 3], 2: [7 / 3, 0.5 / 3], 3: [0, 0], 4: [0, 0]}
+
+
+def test_sequence_classifier_reads_the_order(spark):
+    rows = plans.spam_sequence_classifier(spark, SF_MID).toPandas()
+    right = (rows.prediction == rows.labels).mean()
+    assert right > max(rows.labels.mean(), 1 - rows.labels.mean())
+    assert rows.probability.between(0, 1).all() and ((rows.probability > 0.5) == rows.prediction).all()
+    assert (rows.probability != rows.probability_reversed).mean() > 0.8
+
+
+def test_sequence_classifier_learns_what_only_the_order_tells(spark):
+    # Invented messages: label 1 when "up" comes before "down".
+    rows = [(i, [["up", "down"], ["down", "up"]][i % 2] + ["so"] * (i % 3), 1 - i % 2) for i in range(120)]
+    df = spark.createDataFrame(rows, "msg_id long, tokens array<string>, labels int")
+    vectors = spark.createDataFrame([("up", [1.0, 0.0]), ("down", [0.0, 1.0]), ("so", [1.0, 1.0])], "word string, vector array<float>")
+    model = clf.fit_sequence_classifier(df, df, vectors)
+    scored = plans.score_in_order(model, df).toPandas()
+    assert (scored.prediction == scored.labels).all()
+
+
+def test_inbox_is_scored_by_the_saved_classifier(spark, scratch):
+    raw, words = read_table(spark, SF_MID, "sms_messages"), read_table(spark, SF_MID, "word_list")
+    plans.train_and_report(raw, words, output=scratch)
+    inbox = plans.message_csv_decode(spark, SF_MID).where("v2 is not null").withColumnRenamed("v2", "message")
+    scored = plans.score_inbox(f"{scratch}/model", inbox, words, f"{scratch}/scored").toPandas()
+    assert len(scored) == inbox.count() and (scored.groupby("message").probability.nunique() == 1).all()
+    known = scored.assign(label=scored.v1.str.strip().str.lower()).query("label in ('ham', 'spam')")
+    spam = known.label == "spam"
+    assert ((known.prediction == 1) == spam).mean() > max(spam.mean(), 1 - spam.mean())
+    some_file = int(scored.file_id.min())
+    alone = plans.score_messages(clf.TextClassifier.load(spark, f"{scratch}/model"), inbox.where(f"file_id = {some_file}"), words).toPandas()
+    both = alone.merge(scored, on=["file_id", "row_no"])
+    assert len(alone) and (both.probability_x == both.probability_y).all()
+
+
+def test_label_report_counts_by_hand(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1), (0, 0)], "code int, told int")
+    labels = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2)], "label string, code int")
+    got = {r["label"]: tuple(r)[1:] for r in msg.label_report(rows, labels, "code", "told").collect()}
+    assert got == {"a": (0, 1.0, 2 / 3, 0.8, 3), "b": (1, 2 / 3, 1.0, 0.8, 2), "c": (2, 0.0, 0.0, 0.0, 0)}
+
+
+def test_documents_are_told_apart_by_language(spark):
+    report = plans.document_label_report(spark, SF_MID).toPandas().sort_values("code")
+    assert report.label.tolist() == sorted(report.label) and report.code.tolist() == list(range(len(report)))
+    assert (report.recall * report.support).sum() > report.support.max()
+
+
 def test_predictions_beat_majority_class(spark):
     pred = plans.spam_predictions(spark, SF_MID).toPandas()
     assert ((pred.prediction == pred.labels).mean()) > max(pred.labels.mean(), 1 - pred.labels.mean())
