@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timeutil import utc_date
 from quarry.operators.ordering import with_position
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, path_exists, scratch_path
 from quarry.sources.tables import SENSOR_FIELDS, read_table, table_path
 from quarry.sources.topics import as_records, publish_batch, read_topic
 from quarry.streaming import sensor as sn
@@ -68,24 +68,38 @@ def sensor_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return pos.select("reading_id", F.col("position").cast("string").alias("water_dataID"))
 
 
-def feed_records(readings: DataFrame, topics=(RAW_TOPIC, MIRROR_TOPIC)) -> DataFrame:
-    """One JSON message per reading and topic, partition 0, offsets in reading_id order."""
-    pos = with_position(readings, [F.col("reading_id").asc()], "position")
-    pos = pos.withColumn("_json", sn.encode(pos, blank_nulls=True))
-    fanned = pos.withColumn("_topic", F.explode(F.array(*[F.lit(t) for t in topics])))
+def feed_records(readings: DataFrame, topics=(RAW_TOPIC, MIRROR_TOPIC), published: DataFrame | None = None) -> DataFrame:
+    """One JSON message per reading and topic in partition 0, with the reading's id as key.
+
+    Readings that the topics in ``published`` hold keep their offset.  The others get the
+    next free ones in reading_id order, so a late reading moves no earlier message."""
+    next_offset = F.lit(0)
+    placed = None
+    if published is not None:
+        known = published.groupBy(F.col("key").cast("string").cast("long").alias("reading_id")).agg(F.min("offset").alias("position"))
+        known = cut_lineage(known)
+        placed = readings.join(known, "reading_id")
+        readings = readings.join(known, "reading_id", "left_anti")
+        next_offset = F.lit((known.agg(F.max("position")).first()[0] or 0) + 1 if not known.isEmpty() else 0)
+    found = with_position(readings, [F.col("reading_id").asc()], "position").withColumn("position", F.col("position") + next_offset)
+    found = found if placed is None else found.unionByName(placed)
+    fanned = found.withColumn("_json", sn.encode(found, blank_nulls=True)).withColumn(
+        "_topic", F.explode(F.array(*[F.lit(t) for t in topics])))
     return as_records(fanned, F.col("_topic"), F.col("_json"), F.lit(0), F.col("position"),
-                      F.current_timestamp())
+                      F.current_timestamp(), key=F.col("reading_id").cast("string"))
 
 
-def publish_feed(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Publish every reading of ``data_dir`` to the two raw topics at ``target``."""
-    publish_batch(feed_records(_readings(spark, data_dir)), target)
+def publish_readings(readings: DataFrame, target: str) -> None:
+    """Publish the readings that the two raw topics at ``target`` do not hold yet."""
+    spark = readings.sparkSession
+    published = read_topic(spark, target) if path_exists(spark, target) else None
+    publish_batch(feed_records(readings, published=published), target)
 
 
 def sensor_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the readings to both raw topics and read the topics back."""
     target = scratch_path(spark, "feed")
-    publish_feed(spark, data_dir, target)
+    publish_readings(_readings(spark, data_dir), target)
     return read_topic(spark, target).select("topic", "offset", F.col("value").cast("string").alias("value"))
 
 
@@ -148,12 +162,12 @@ def sensor_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_archive(spark, f"{work}/archive")
 
 
-def sensor_system_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The whole flow from exported readings; records held by each stage.  With a
-    ``target`` folder of an earlier run, only what is new is added."""
-    work = target or scratch_path(spark, "system")
+def run_system(readings: DataFrame, work: str) -> DataFrame:
+    """Publish, clean, store points and items, archive; records held by each stage.  A run
+    over the ``work`` folder of an earlier one adds what is new, late readings included."""
+    spark = readings.sparkSession
     topics = f"{work}/topics"
-    publish_feed(spark, data_dir, topics)
+    publish_readings(readings, topics)
     clean, bad = run_cleaner(spark, topics, work)
     q_points = sinks.start_points_sink(spark, clean, f"{work}/points", f"{work}/checkpoints/points")
     q_items = sinks.start_items_sink(spark, clean, f"{work}/items", f"{work}/checkpoints/items")
@@ -169,3 +183,29 @@ def sensor_system_run(spark: SparkSession, data_dir: str, target: str | None = N
     ]
     # Six stage totals, each already reduced by Spark to one number.
     return spark.createDataFrame(counts, "stage string, n_records bigint")
+
+
+def sensor_system_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow from exported readings; records held by each stage."""
+    return run_system(_readings(spark, data_dir), scratch_path(spark, "system"))
+
+
+def restore_items(spark: SparkSession, archive: str, target: str) -> DataFrame:
+    """Rebuild the key-value table of cleaned samples at ``target`` from the raw message
+    archive alone.
+
+    Archived records are imputed and filtered as the cleaner does it, so every item gets
+    the value it had.  Items that the table still holds are replaced by equal ones."""
+    records = sinks.read_archive(spark, archive)
+    clean = sn.impute(records, sn.topic_key()).where(sn.is_acidic(F.col("ph")))
+    sinks.store_items(clean, target, run=sinks.run_number(spark, target, f"{target}/restored"))
+    return sinks.read_items(spark, target).select("water_dataID", *SENSOR_FIELDS)
+
+
+def sensor_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the exported readings, archive the mirror topic, and rebuild the key-value
+    table from the archive files."""
+    work = scratch_path(spark, "restore")
+    publish_readings(_readings(spark, data_dir), f"{work}/topics")
+    sinks.drain(sinks.start_archive(spark, f"{work}/topics", f"{work}/archive", f"{work}/checkpoints/archive"))
+    return restore_items(spark, f"{work}/archive", f"{work}/items")

@@ -23,6 +23,10 @@ RANGES: dict[str, tuple[float, float]] = {
 IMPUTE_SEED = "0"
 ACID_LIMIT = 7.0
 MEASUREMENT = "water_samples"
+# A sensor field whose value is a JSON number: name, colon, number.
+_BARE_NUMBER = (f'"({"|".join(SENSOR_FIELDS)})"' + r"([ \t\n\r]*:[ \t\n\r]*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
+                r"(?=[ \t\n\r]*[,}])")
+_PARSED = "array<struct<" + ", ".join(f"{f}: string" for f in [*SENSOR_FIELDS, "end"]) + ">>"
 
 
 def _text() -> Column:
@@ -31,18 +35,22 @@ def _text() -> Column:
 
 def with_decoded(records: DataFrame) -> DataFrame:
     """Add ``_bad`` (null when the value decodes to one JSON object, else
-    'empty' or 'malformed') and the ten fields as text.
+    'empty' or 'malformed') and the ten fields as text.  Bare numbers are quoted before
+    parsing, so they keep all their digits.
 
-    The parser stops after the first complete value, so the value is parsed inside an
-    object that ends with the value's own digest.  The digest is found only if nothing
-    but one object stood before it.  Numbers keep up to 38 digits exactly."""
+    The parser stops after the first complete value, so the value is parsed as the first
+    of two array elements.  The second holds the value's own digest, which is in its place
+    only if exactly one value stood before it.  ``inline`` keeps the parse in a step of
+    its own: later uses of the fields read its result and don't parse again."""
     text, digest = _text(), F.md5(F.col("value"))
-    parsed = F.try_parse_json(F.concat(F.lit('{"record":'), text, F.lit(',"end":"'), digest, F.lit('"}')))
-    whole = F.coalesce(F.try_variant_get(F.col("_j"), "$.end", "string") == digest, F.lit(False))
+    exact = F.regexp_replace(text, _BARE_NUMBER, r'"$1"$2"$3"')
+    both = F.concat(F.lit("["), exact, F.lit(',{"end":"'), digest, F.lit('"}]'))
+    parsed = records.withColumn("_parsed", F.from_json(both, _PARSED, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
+    ended = F.coalesce(F.get("_parsed", F.lit(1))["end"] == digest, F.lit(False))
     bad = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
-            .when(~F.is_valid_utf8(text) | ~text.rlike(r"^[ \t\n\r]*\{") | ~whole, F.lit("malformed")))
-    return (records.withColumn("_j", parsed).withColumn("_bad", bad)
-                   .select(*records.columns, "_bad", *[F.try_variant_get(F.col("_j"), f"$.record.{f}", "string").alias(f) for f in SENSOR_FIELDS]))
+            .when(~F.is_valid_utf8(text) | ~text.rlike(r"^[ \t\n\r]*\{") | ~ended, F.lit("malformed")))
+    fields = [F.get("_parsed", F.lit(0))[f].alias(f) for f in SENSOR_FIELDS]
+    return parsed.select(*records.columns, F.inline(F.array(F.struct(bad.alias("_bad"), *fields))))
 
 
 def decode(records: DataFrame) -> DataFrame:

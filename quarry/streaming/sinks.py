@@ -6,18 +6,23 @@ after a failure replaces its own output instead of adding to it:
 
 * the clean topic and the quarantine use Spark's file sink, whose commit log
   skips batches that already committed;
-* time-series points are written to ``date=/batch_id=`` partitions with dynamic
+* time-series points are written to ``date=/run=/batch_id=`` partitions with dynamic
   overwrite;
 * the key-value table appends each batch's items in a folder of its own, replaced on
   replay; readers take the latest version of each key, and ``compact_items`` rewrites
   the table without the others;
 * the Avro archive appends one folder per batch, replaced on replay.
+
+Batch numbers start again with a new checkpoint.  Every folder therefore also names the
+run, and a message that a later run stores again counts once: readers take its latest
+version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,26 +99,28 @@ def _clean_fields(records: DataFrame) -> DataFrame:
     return decoded.select("partition", "offset", "timestamp", *SENSOR_FIELDS)
 
 
-def write_points_batch(batch: DataFrame, batch_id: int, target: str, lines: str | None = None) -> None:
-    """Points of one micro-batch into ``date=/batch_id=`` partitions, replacing
+def write_points_batch(batch: DataFrame, batch_id: int, target: str, lines: str | None = None, run: int = 0) -> None:
+    """Points of one micro-batch into ``date=/run=/batch_id=`` partitions, replacing
     that batch's earlier output on replay.  With ``lines`` the same points are
     also written there as line-protocol text files for bulk loading, under the
     same partitioning and with the same replay rule."""
     _dynamic_overwrite(batch.sparkSession)
     pts = (sn.points(_clean_fields(batch))
-             .withColumn("date", utc_date(F.col("time"))).withColumn("batch_id", F.lit(batch_id)))
-    pts.write.mode("overwrite").partitionBy("date", "batch_id").parquet(target)
+             .withColumns({"date": utc_date(F.col("time")), "run": F.lit(run), "batch_id": F.lit(batch_id)}))
+    pts.write.mode("overwrite").partitionBy("date", "run", "batch_id").parquet(f"{target}/points")
     if lines:
-        (pts.select(sn.line_text().alias("line"), "date", "batch_id")
-            .write.mode("overwrite").partitionBy("date", "batch_id").text(lines))
+        (pts.select(sn.line_text().alias("line"), "date", "run", "batch_id")
+            .write.mode("overwrite").partitionBy("date", "run", "batch_id").text(lines))
 
 
 def start_points_sink(spark: SparkSession, clean_path: str, target: str, checkpoint: str,
                       interval: str | None = None, lines: str | None = None,
                       kafka: dict[str, str] | None = None) -> StreamingQuery:
-    """Consume the clean topic into time-series points (and line files)."""
+    """Consume the clean topic into time-series points (and line files).  A line file can
+    repeat points of an earlier run; the time-series store keeps one by measurement and time."""
     src = _follow(spark, clean_path, CLEAN_TOPIC, kafka)
-    return _trigger(src.writeStream.foreachBatch(lambda b, i: write_points_batch(b, i, target, lines))
+    run = run_number(spark, target, checkpoint)
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: write_points_batch(b, i, target, lines, run))
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
@@ -121,11 +128,21 @@ POINT_SCHEMA = "partition int, offset long, measurement string, time timestamp,
 ITEM_SCHEMA = ", ".join(f"{f} string" for f in ["water_dataID", *SENSOR_FIELDS])
 
 
+def _latest_run(rows: DataFrame) -> DataFrame:
+    """Of the rows of each message, those of the last run that stored it.  A message is
+    stored once per run, so a table with one run is read as it is."""
+    runs = rows.agg(F.min("run").alias("low"), F.max("run").alias("high")).first()
+    if runs["low"] == runs["high"]:
+        return rows.drop("run")
+    last = rows.groupBy("partition", "offset").agg(F.max("run").alias("run"))
+    return rows.join(last, ["partition", "offset", "run"]).drop("run")
+
+
 def read_points(spark: SparkSession, target: str) -> DataFrame:
-    """Stored points; none when nothing was stored yet."""
-    if not path_exists(spark, target):
+    """Stored points, the latest version of each; none when nothing was stored yet."""
+    if not path_exists(spark, f"{target}/points"):
         return spark.createDataFrame([], POINT_SCHEMA)
-    return spark.read.schema(POINT_SCHEMA).parquet(target)
+    return _latest_run(spark.read.schema(f"{POINT_SCHEMA}, run long").parquet(f"{target}/points"))
 
 
 def read_items(spark: SparkSession, target: str) -> DataFrame:
@@ -143,9 +160,14 @@ def upsert_items_batch(batch: DataFrame, batch_id: int, target: str, run: int =
     Invalid items (no key, or a null field) are written to ``failed/`` and the rest go
     on.  The batch writes its own items only.  A later ``run`` wins over an earlier one,
     and a later batch within a run."""
-    _dynamic_overwrite(batch.sparkSession)
-    items = _clean_fields(batch).select(sn.water_data_id().alias("water_dataID"), *SENSOR_FIELDS,
-                                        F.lit(run).alias("run"), F.lit(batch_id).alias("batch"))
+    store_items(_clean_fields(batch), target, batch_id, run)
+
+
+def store_items(clean: DataFrame, target: str, batch_id: int = 0, run: int = 0) -> None:
+    """Upsert cleaned samples (partition, offset and the ten fields) as one batch."""
+    _dynamic_overwrite(clean.sparkSession)
+    items = clean.select(sn.water_data_id().alias("water_dataID"), *SENSOR_FIELDS,
+                         F.lit(run).alias("run"), F.lit(batch_id).alias("batch"))
     valid = F.forall(F.array("water_dataID", *SENSOR_FIELDS), lambda v: v.isNotNull())
     for rows, name in ((items.where(~valid), "failed"), (items.where(valid).dropDuplicates(["water_dataID"]), "items")):
         rows.write.mode("overwrite").partitionBy("run", "batch").parquet(f"{target}/{name}")
@@ -181,21 +203,74 @@ def start_items_sink(spark: SparkSession, clean_path: str, target: str, checkpoi
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
-def start_delivery(spark: SparkSession, clean_path: str, deliver: Callable[[Iterator[Row]], None], checkpoint: str,
-                   interval: str | None = None) -> StreamingQuery:
-    """Hand the points of the clean topic to a caller's writer, one call per partition of
-    each micro-batch.  The first start joins the topic at its latest record and stores
-    that place beside the checkpoint, so later starts miss nothing.  A replayed batch is delivered again, so the writer must
-    overwrite by measurement and time, as time-series stores do."""
+def _from_latest(spark: SparkSession, clean_path: str, checkpoint: str) -> DataFrame:
+    """The clean topic from its latest record on.  The place is stored beside the checkpoint
+    on the first start, so later starts go on where the checkpoint stands."""
     joined = f"{checkpoint}-joined"
     if not path_exists(spark, f"{joined}/_SUCCESS"):
         last_offsets(spark, clean_path).write.mode("overwrite").parquet(joined)
-    src = stream_topic(spark, clean_path, after=spark.read.parquet(joined))
+    return stream_topic(spark, clean_path, after=spark.read.parquet(joined))
+
+
+def start_delivery(spark: SparkSession, clean_path: str, deliver: Callable[[Iterator[Row]], None], checkpoint: str,
+                   interval: str | None = None) -> StreamingQuery:
+    """Hand the points of the clean topic to a caller's writer, one call per partition of
+    each micro-batch, from the latest record at the first start.  A replayed batch is
+    delivered again, so the writer must overwrite by measurement and time, as time-series
+    stores do."""
+    src = _from_latest(spark, clean_path, checkpoint)
     return _trigger(src.writeStream.foreachBatch(lambda b, i: sn.points(_clean_fields(b)).foreachPartition(deliver))
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
-def archive_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+DELIVERY_SCHEMA = "water_dataID string, status string, error string"
+
+
+def deliver_batch(batch: DataFrame, batch_id: int, store: Callable[[dict[str, str]], None], log: str, run: int = 0) -> None:
+    """Hand every item of one micro-batch to ``store`` and record what became of it.  An
+    item that ``store`` refuses with an exception is recorded as failed with the error,
+    and the next one follows."""
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            told = []
+            for item in part.to_pylist():
+                try:
+                    store(item)
+                    told.append((item["water_dataID"], "stored", None))
+                except Exception as error:
+                    told.append((item["water_dataID"], "failed", f"{type(error).__name__}: {error}"))
+            columns = zip(*told) if told else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["water_dataID", "status", "error"])
+
+    _dynamic_overwrite(batch.sparkSession)
+    items = _clean_fields(batch).select(sn.water_data_id().alias("water_dataID"), *SENSOR_FIELDS)
+    told = items.mapInArrow(hand_over, DELIVERY_SCHEMA).withColumns({"run": F.lit(run), "batch": F.lit(batch_id)})
+    told.write.mode("overwrite").partitionBy("run", "batch").parquet(f"{log}/deliveries")
+
+
+def start_item_delivery(spark: SparkSession, clean_path: str, store: Callable[[dict[str, str]], None], log: str, checkpoint: str,
+                        interval: str | None = None) -> StreamingQuery:
+    """Deliver the items of the clean topic, from the latest record at the first start, to an
+    outside store through the caller's ``store``, with a record of every item at ``log``.
+
+    ``store`` gets one item at a time and can be called again for an item when a task or
+    batch is repeated, so it must overwrite by water_dataID."""
+    src = _from_latest(spark, clean_path, checkpoint)
+    run = run_number(spark, log, checkpoint)
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: deliver_batch(b, i, store, log, run))
+                    .option("checkpointLocation", checkpoint), interval).start()
+
+
+def read_deliveries(spark: SparkSession, log: str) -> DataFrame:
+    """The last known outcome of every item: water_dataID, status and error."""
+    if not path_exists(spark, f"{log}/deliveries"):
+        return spark.createDataFrame([], DELIVERY_SCHEMA)
+    rows = spark.read.schema(f"{DELIVERY_SCHEMA}, run long, batch long").parquet(f"{log}/deliveries")
+    last = rows.groupBy("water_dataID").agg(F.max_by(F.struct("status", "error"), F.struct("run", "batch")).alias("v"))
+    return last.select("water_dataID", "v.*")
+
+
+def archive_batch(batch: DataFrame, batch_id: int, target: str, run: int = 0) -> None:
     """Archive raw messages as Avro ``water_sample`` records.  Records that do not
     decode, or miss a field, go to ``rejected/`` since the record holds ten
     non-null strings.  Each batch appends its own folder, replaced on replay."""
@@ -204,26 +279,28 @@ def archive_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     complete = F.col("_bad").isNull()
     for f in SENSOR_FIELDS:
         complete = complete & F.col(f).isNotNull()
-    ok = decoded.where(complete).select(*SENSOR_FIELDS, "partition", "offset", F.lit(batch_id).alias("batch"))
+    place = [F.lit(run).alias("run"), F.lit(batch_id).alias("batch")]
+    ok = decoded.where(complete).select(*SENSOR_FIELDS, "partition", "offset", *place)
     (ok.write.format(AVRO_FORMAT).option("avroSchema", ARCHIVE_SCHEMA)
-       .mode("overwrite").partitionBy("batch").save(f"{target}/records"))
+       .mode("overwrite").partitionBy("run", "batch").save(f"{target}/records"))
     rejected = decoded.where(~complete).select(
-        "topic", "partition", "offset", F.coalesce("_bad", F.lit("missing_field")).alias("reason"),
-        F.lit(batch_id).alias("batch"))
-    rejected.write.mode("overwrite").partitionBy("batch").parquet(f"{target}/rejected")
+        "topic", "partition", "offset", F.coalesce("_bad", F.lit("missing_field")).alias("reason"), *place)
+    rejected.write.mode("overwrite").partitionBy("run", "batch").parquet(f"{target}/rejected")
 
 
 def start_archive(spark: SparkSession, source: str, target: str, checkpoint: str,
                   topic: str = "water-mirror", interval: str | None = None,
                   kafka: dict[str, str] | None = None) -> StreamingQuery:
     src = _follow(spark, source, topic, kafka)
-    return _trigger(src.writeStream.foreachBatch(lambda b, i: archive_batch(b, i, target))
+    run = run_number(spark, target, checkpoint)
+    return _trigger(src.writeStream.foreachBatch(lambda b, i: archive_batch(b, i, target, run))
                     .option("checkpointLocation", checkpoint), interval).start()
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
+    """Archived records, each once."""
     df = spark.read.format(AVRO_FORMAT).load(f"{target}/records")
-    return df.select("partition", "offset", *SENSOR_FIELDS)
+    return _latest_run(df.select("partition", "offset", *SENSOR_FIELDS, "run"))
 
 
 def drain(*queries: StreamingQuery) -> None:
@@ -235,4 +312,4 @@ def drain(*queries: StreamingQuery) -> None:
 
 
 __all__ = ["RECORD_COLUMNS", "start_cleaner", "start_points_sink", "start_items_sink",
-           "start_archive", "start_delivery", "read_points", "read_items", "compact_items", "read_archive", "drain"]
+           "start_archive", "start_delivery", "start_item_delivery", "read_deliveries", "read_points", "read_items", "compact_items", "read_archive", "drain"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import reference_sql
 from quarry.plans import sensors as plans
-from quarry.sources.tables import SENSOR_FIELDS, SCHEMAS
+from quarry.sources.tables import SENSOR_FIELDS, SCHEMAS, read_table
 from quarry.sources.topics import publish_batch
 from quarry.streaming import sensor as sn
 from quarry.streaming import sinks
@@ -139,11 +139,68 @@ def test_one_json_object_and_exact_numbers(spark):
     assert {r["offset"] for r in sn.quarantine(_records(spark, values)).collect()} == {0, 1, 2}
 
 
+def test_nothing_but_one_object_and_all_digits(spark):
+    long = "1234567890" * 5
+    values = [b'{"ph":"6"},"x":{"ph":"7"}', b'{"ph":"6"},{"ph":"7"}', b'{"ph":"6"}]', b"{'ph':'6'}", b'{"ph":NaN}', b'{"ph":007}',
+              b'{"ph":%s.25}' % long.encode(), b'{"ph": 1e400 , "Solids":":5,"}', b'{"x":"\\"ph\\":5,","ph":"\\u0036"}', b"{}"]
+    decoded = {r["offset"]: (r["ph"], r["Solids"]) for r in sn.decode(_records(spark, values)).collect()}
+    assert decoded == {6: (f"{long}.25", None), 7: ("1e400", ":5,"), 8: ("6", None), 9: (None, None)}
+    assert {r["offset"] for r in sn.quarantine(_records(spark, values)).collect()} == set(range(6))
+
+
+def test_each_message_is_parsed_once(spark):
+    plan = sn.clean_records(_records(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_second_system_run_adds_nothing(spark, scratch):
-    first, second = ({r["stage"]: r["n_records"] for r in plans.sensor_system_run(spark, SF_SMALL, scratch).collect()} for _ in range(2))
+    readings = read_table(spark, SF_SMALL, "water_readings")
+    first, second = ({r["stage"]: r["n_records"] for r in plans.run_system(readings, scratch).collect()} for _ in range(2))
     assert first == second and first["clean"] > 0
 
 
+def test_late_readings_are_published_once(spark, scratch):
+    # Made-up acidic readings; the second arrives after the third.
+    rows = [(i, *[f"{i}.5"] * len(SENSOR_FIELDS)) for i in (1, 2, 3)]
+    readings = spark.createDataFrame(rows, SCHEMAS["water_readings"])
+    plans.run_system(readings.where("reading_id != 2"), scratch)
+    counts = {r["stage"]: r["n_records"] for r in plans.run_system(readings, scratch).collect()}
+    assert counts == {"published": 6, "quarantined": 0, "clean": 3, "points": 3, "items": 3, "archived": 3}
+    items = {r["water_dataID"]: r["ph"] for r in sinks.read_items(spark, f"{scratch}/items").collect()}
+    assert items == {"0-0": "1.5", "0-1": "3.5", "0-2": "2.5"}
+
+
+def test_a_new_checkpoint_neither_replaces_nor_doubles_points_and_archive(spark, scratch):
+    fields = {f: "1.5" for f in SENSOR_FIELDS}
+    records = _records(spark, [json.dumps(fields).encode()] * 6)
+    for run, part in enumerate([records.where("offset < 4"), records.where("offset > 2")]):
+        sinks.write_points_batch(part, 0, f"{scratch}/points", run=run)
+        sinks.archive_batch(part, 0, f"{scratch}/archive", run=run)
+    for rows in (sinks.read_points(spark, f"{scratch}/points"), sinks.read_archive(spark, f"{scratch}/archive")):
+        assert sorted(r["offset"] for r in rows.collect()) == list(range(6))
+
+
+def test_restored_items_equal_those_of_the_system(spark, scratch):
+    plans.run_system(read_table(spark, SF_SMALL, "water_readings"), scratch)
+    stored = sinks.read_items(spark, f"{scratch}/items")
+    want = stored.collect()
+    for target in (f"{scratch}/new", f"{scratch}/new", f"{scratch}/items"):
+        assert sorted(plans.restore_items(spark, f"{scratch}/archive", target).collect()) == sorted(want)
+
+
+def test_a_refused_item_stops_no_other(spark, scratch):
+    records = _records(spark, [json.dumps({f: str(i) for f in SENSOR_FIELDS}).encode() for i in range(5)])
+
+    def store(item):
+        if item["ph"] == "3":
+            raise ValueError("no threes")
+
+    for _ in range(2):  # the same batch replayed
+        sinks.deliver_batch(records, 0, store, scratch)
+    told = {r["water_dataID"]: (r["status"], r["error"]) for r in sinks.read_deliveries(spark, scratch).collect()}
+    assert told == {f"0-{i}": ("failed", "ValueError: no threes") if i == 3 else ("stored", None) for i in range(5)}
+
+
 def test_delivery_starts_at_the_latest_record(spark, scratch):
     fields = {f: "1.5" for f in SENSOR_FIELDS}
     records = _records(spark, [json.dumps(fields).encode()] * 6)
