@@ -1,10 +1,10 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) as Spark jobs.
 
 Fitting: every tree draws its own subsample of ``min(256, n)`` rows without
-replacement, as the rows with the smallest keyed draw u(key, tree, seed).  A
-cheap threshold on the draw first thins the rows x trees expansion inside the
-scan, so only about ``sample_size`` rows per tree are ever shuffled.  Trees then
-grow in parallel, one ``applyInPandas`` group per tree, seeded by the tree id.
+replacement.  One keyed draw per row tells how many trees take it, and only taken
+rows are expanded, so the scan costs one hash a row and about ``sample_size`` rows per
+tree are ever shuffled.  Trees then grow in parallel, one ``applyInPandas`` group per
+tree, seeded by the tree id.
 
 Scoring: the node table has at most 2 * sample_size - 1 rows per tree, so the
 forest has a proven size bound; it is broadcast and every partition walks all
@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,30 @@ def _grow(features: list[str], key: str, seed: int):
     return grow
 
 
+def trees_taken(draw: Column, trees: int, rate: float) -> Column:
+    """How many of ``trees`` take a row, each with the chance ``rate``: the binomial
+    quantile of a uniform draw."""
+    if rate >= 1.0:
+        return F.lit(trees)
+    steps, chance, total = [], (1.0 - rate) ** trees, 0.0
+    for k in range(trees):
+        total += chance
+        steps.append((draw >= total).cast("int"))
+        chance *= (trees - k) / (k + 1) * rate / (1.0 - rate)
+        if k > trees * rate and chance < 1e-17:
+            break
+    return sum(steps[1:], steps[0])
+
+
+def draw_samples(rows: DataFrame, key: str, trees: int, rate: float, seed: int) -> DataFrame:
+    """Each row once for every tree that takes it, with ``tree`` and a draw ``_u``."""
+    taken = rows.withColumn("_k", trees_taken(fast_uniform(F.col(key), F.lit(seed)), trees, rate)).where("_k > 0")
+    order = F.array_sort(F.transform(F.sequence(F.lit(0), F.lit(trees - 1)),
+                                     lambda t: F.struct(F.xxhash64(F.col(key), t, F.lit(seed)).alias("h"), t.alias("t"))))
+    chosen = taken.withColumn("tree", F.explode(F.slice(order, F.lit(1), F.col("_k"))["t"]))
+    return chosen.withColumn("_u", fast_uniform(F.col(key), F.col("tree"), F.lit(seed + 1))).drop("_k")
+
+
 def fit_isolation_forest(df: DataFrame, features: list[str], key: str = "row_id",
                          n_trees: int | None = None, sample_size: int = 256, seed: int = 42) -> DataFrame:
     """The fitted forest as a node table (one row per node of every tree)."""
@@ -99,9 +123,7 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key: str = "row_id"
     rows = df.select(F.col(key), *[F.col(f).cast("double") for f in features])
     rate = min(1.0, (psi + 10.0 * math.sqrt(psi) + 10.0) / n)
     while True:
-        drawn = (rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-                     .withColumn("_u", fast_uniform(F.col(key), F.col("tree"), F.lit(seed)))
-                     .where(F.col("_u") < rate))
+        drawn = draw_samples(rows, key, trees, rate, seed)
         # Each tree keeps its psi smallest draws; ties in the draw break on the key.
         ranked = drawn.withColumn("_r", F.row_number().over(
             Window.partitionBy("tree").orderBy("_u", key)))

@@ -7,13 +7,16 @@ share of all rows) is then combined map-side instead of landing in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import scalar_row
 from quarry.functions.numeric import dampened_zscore, strip_space
 from quarry.functions.timeutil import utc_date
 from quarry.operators.ordering import with_position
+from quarry.session import cut_lineage
 
 ACCOUNT = ["DstDomain", "DstUser"]
 BASELINE_MEASURES = ["FailedLogons", "SuccessfulLogons", "ComputersSuccessfulAccess",
@@ -30,9 +33,11 @@ SUCCESS, FAILURE = 4624, 4625
 # Scores equal to this many decimal places rank as ties, so that floating-point
 # noise never reorders mathematically equal scores ahead of the tie-breakers.
 TIE_DIGITS = 12
+#: Values that one task may put in order to read a quantile.
+ORDERED_AT_ONCE = 100_000
 
 
-def _daily_keys(events: DataFrame) -> DataFrame:
+def _daily_keys(events: DataFrame, *more: str) -> DataFrame:
     """Normalise account and day, keep successes and failures of named users."""
     user = F.lower(strip_space(F.col("TargetUserName")))
     return (events
@@ -43,7 +48,7 @@ def _daily_keys(events: DataFrame) -> DataFrame:
                 user.alias("DstUser"),
                 utc_date(F.col("TimeGenerated")).alias("Date"),
                 (F.col("EventID") == SUCCESS).alias("ok"),
-                "Computer", "IpAddress", "WorkstationName")
+                "Computer", "IpAddress", "WorkstationName", *more)
             .where(F.col("DstUser").isNotNull() & (F.col("DstUser") != "") & (F.col("DstUser") != "-")))
 
 
@@ -87,6 +92,40 @@ def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int
     return rows.groupBy("DstDomain", "DstUser", "Date").agg(*aggs)
 
 
+def daily_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One small summary per account and UTC day: exact failure and success counts, and a
+    mergeable HyperLogLog sketch of each of the four kinds of sources (null without a
+    success).  Weeks, months or any other span follow from these rows alone."""
+    rows = _daily_keys(events).distinct()
+    sketches = [F.hll_sketch_agg(F.when(F.col("ok"), F.concat(F.lit("="), value)), lg_config_k).alias(name)
+                for name, value in _source_columns().items()]
+    return rows.groupBy("DstDomain", "DstUser", "Date").agg(
+        F.count_if(~F.col("ok")).alias("FailedLogons"), F.count_if(F.col("ok")).alias("SuccessfulLogons"), *sketches)
+
+
+def merge_sketches(daily: DataFrame, span: Column, name: str) -> DataFrame:
+    """Daily summaries merged per account and ``span`` (a column over Date); a value seen on
+    several days counts once."""
+    measures = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c)), F.lit(0)).cast("long").alias(c) for c in _source_columns()]
+    return daily.groupBy("DstDomain", "DstUser", span.alias(name)).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("FailedLogons", "SuccessfulLogons")], *measures)
+
+
+def day_evidence(events: DataFrame, days: DataFrame) -> DataFrame:
+    """For the account-days in ``days``, what their successes and failures tell: first and
+    last event, and the sorted distinct computers and source addresses.
+
+    Only events of these days are gathered, so ``days`` should be few."""
+    keys = ["DstDomain", "DstUser", "Date"]
+    rows = _daily_keys(events, "TimeGenerated")
+    same = [rows[k].eqNullSafe(days[k]) for k in keys]
+    found = rows.join(days, same[0] & same[1] & same[2], "left_semi")
+    source = F.when(F.col("IpAddress") != "-", F.col("IpAddress"))
+    return found.groupBy(*keys).agg(
+        F.min("TimeGenerated").alias("first_event"), F.max("TimeGenerated").alias("last_event"),
+        F.sort_array(F.collect_set(F.lower("Computer"))).alias("computers"), F.sort_array(F.collect_set(source)).alias("sources"))
+
+
 def touched_dates(events: DataFrame, ingested_since) -> DataFrame:
     """Days that received an event (possibly a late one) at or after ``ingested_since``."""
     return (events.where(F.col("ingested_at") >= F.lit(ingested_since))
@@ -170,32 +209,45 @@ def failed_logon_spikes(daily: DataFrame) -> DataFrame:
                          (F.col("rank") + 1).cast("long").alias("rank"))
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, key: str) -> DataFrame:
-    """One-row DataFrame ``threshold``: the q-quantile of ``col`` by linear
-    interpolation between closest ranks (position q (n - 1), 0-based).
-
-    Exact at any size: the values are range-sorted once and only the two rows at
-    the bracketing positions are kept; no single task holds the column."""
-    values = df.select(F.col(col).alias("_v"), F.col(key).alias("_k"))
-    n = scalar_row(values.agg(F.count(F.lit(1)).alias("n")))["n"]
-    ranked = with_position(values, [F.col("_v").asc(), F.col("_k").asc()], "_pos")
-    pos = F.lit(q) * (n - 1)
-    picked = (ranked.where((F.col("_pos") == F.floor(pos)) | (F.col("_pos") == F.ceil(pos)))
-                    .agg(F.min_by("_v", "_pos").alias("_lo"), F.max_by("_v", "_pos").alias("_hi"),
-                         F.min("_pos").alias("_p")))
-    frac = pos - F.col("_p")
-    return picked.select((F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).alias("threshold"))
-
-
-def flag_outliers(scored: DataFrame, raw_col: str = "raw_score", key: str = "row_id",
-                  contamination: float = 0.01) -> DataFrame:
-    """Shift scores by their (1 - contamination) quantile: score = raw - threshold,
-    anomaly = -1 when score > 0 else 1.  Ties at the threshold are not flagged."""
-    threshold = scalar_row(exact_quantile(scored, raw_col, 1.0 - contamination, key))["threshold"]
+def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:
+    """The q-quantile of ``col`` by linear interpolation between closest ranks (position
+    q (n - 1), 0-based); null values do not count.
+
+    Exact at any size and without a sort of all values: a sketch brackets the two
+    positions, a count settles how many values lie below, and the bracket shrinks until
+    few values are left to put in order."""
+    values = cut_lineage(df.select(F.col(col).cast("double").alias("v")).where("v is not null"))
+    n, low, high = values.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        return None
+    position = q * (n - 1)
+    first, last, below, inside = math.floor(position), math.ceil(position), 0, n
+    while inside > ORDERED_AT_ONCE and low < high:
+        shares = [max(0.0, (first - below) / inside - 0.01), min(1.0, (last - below + 1) / inside + 0.01)]
+        near = values.where(F.col("v").between(low, high))
+        low, high = near.agg(F.percentile_approx("v", shares, 10000)).first()[0]
+        below, before = values.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v") <= high)).first()
+        if before - below > inside / 2:  # hardly anything but ties
+            break
+        inside = before - below
+    near = values.where(F.col("v").between(low, high)).groupBy("v").count()
+    ranked = near.select("v", (F.sum("count").over(Window.orderBy("v")) + below).alias("upto"))
+    a, b = ranked.agg(*[F.min(F.when(F.col("upto") > at, F.col("v"))) for at in (first, last)]).first()
+    return a + (b - a) * (position - first)
+
+
+def flag_above(scored: DataFrame, threshold: Column, raw_col: str = "raw_score") -> DataFrame:
+    """score = raw - threshold, anomaly = -1 when score > 0 else 1."""
     return (scored.withColumn("score", F.col(raw_col) - threshold)
                   .withColumn("anomaly", F.when(F.col("score") > 0, F.lit(-1)).otherwise(F.lit(1))))
 
 
+def flag_outliers(scored: DataFrame, raw_col: str = "raw_score", contamination: float = 0.01) -> DataFrame:
+    """Shift scores by their (1 - contamination) quantile and flag those above it.  Ties at
+    the threshold are not flagged."""
+    return flag_above(scored, F.lit(exact_quantile(scored, raw_col, 1.0 - contamination)), raw_col)
+
+
 def approx_outlier_threshold(scored: DataFrame, raw_col: str = "raw_score",
                              contamination: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """Approximate (1 - contamination) quantile from a mergeable sketch
@@ -216,7 +268,6 @@ def top_flagged(flagged: DataFrame, k: int = 5) -> DataFrame:
     top = (flagged.where((F.col("SuccessfulLogons") > 0) & (F.col("anomaly") == -1))
                   .orderBy(*order).limit(k))
     # At most k rows remain, so a single-partition window is harmless here.
-    from pyspark.sql import Window
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

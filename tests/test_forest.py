@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators import logon as lg
-from quarry.operators.forest import average_path, default_tree_count, fit_isolation_forest, score_isolation_forest
+from quarry.operators.forest import (average_path, default_tree_count, draw_samples, fit_isolation_forest,
+                                     score_isolation_forest)
 from quarry.operators.projection import principal_components, project
 from quarry.plans import logon as plans
 
@@ -66,3 +67,12 @@ def test_hunt_flags_at_most_one_percent(spark):
     others_max = out.where("anomaly = 1").agg(F.max("score")).first()[0]
     assert flagged_min > others_max
     assert out.where("anomaly = 1 AND labels <> 'non-anomalous'").count() == 0
+
+
+def test_each_tree_takes_its_share_of_the_rows(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "row_id")
+    taken = draw_samples(rows, "row_id", trees=50, rate=0.02, seed=1).groupBy("tree", "row_id").count()
+    assert taken.where("count > 1").count() == 0
+    sizes = [r["count"] for r in taken.groupBy("tree").count().collect()]
+    assert len(sizes) == 50 and 300 < min(sizes) and max(sizes) < 500 and abs(sum(sizes) - 20_000) < 700
+    assert draw_samples(rows.limit(30), "row_id", trees=50, rate=1.0, seed=1).count() == 1500

@@ -155,3 +155,67 @@ def test_flags_do_not_depend_on_partitions(spark):
         runs.append(sorted(lg.flag_outliers(scored, contamination=0.2).select("row_id", "raw_score", "anomaly").collect()))
     assert runs[0] == runs[1] == runs[2]
     assert 0 < sum(r["anomaly"] == -1 for r in runs[0]) <= 0.2 * len(rows)
+
+
+@pytest.mark.parametrize("values", [list(range(999)), [5] * 600 + [7] * 400, [0.5], [1, 2], [3] * 900 + list(range(100))])
+@pytest.mark.parametrize("at_once", [10, 100_000])
+def test_quantiles_equal_those_of_sorted_values(spark, monkeypatch, values, at_once):
+    import numpy as np
+    monkeypatch.setattr(lg, "ORDERED_AT_ONCE", at_once)
+    df = spark.createDataFrame([(float(v) * 1.25,) for v in values] + [(None,)], "v double").repartition(3)
+    for q in (0.0, 0.6, 0.99, 1.0):
+        assert lg.exact_quantile(df, "v", q) == pytest.approx(np.quantile(np.array(values) * 1.25, q), abs=1e-12)
+    assert lg.exact_quantile(df.limit(0), "v", 0.5) is None
+
+
+def _events_of_days(spark):
+    """Successes and failures of named accounts, each event once, in pandas."""
+    import pandas as pd
+    e = pd.read_parquet(f"{SF_MID}/logon_events.parquet").drop_duplicates("event_id").query("EventID in (4624, 4625)")
+    e = e.assign(DstDomain=e.TargetDomainName.str.strip().str.upper().fillna("none"), DstUser=e.TargetUserName.str.strip().str.lower(),
+                 Date=e.TimeGenerated.dt.date, ok=e.EventID == 4624)
+    return e[e.DstUser.notna() & ~e.DstUser.isin(["", "-"])]
+
+
+def test_weeks_from_daily_sketches_are_close_to_exact(spark):
+    import pandas as pd
+    e = _events_of_days(spark)
+    e["week_start"] = (pd.to_datetime(e.Date) - pd.to_timedelta(pd.to_datetime(e.Date).dt.weekday, unit="D")).dt.date
+    good = e[e.ok].assign(Computer=e.Computer.str.lower(), IpAddress=e.IpAddress.where(e.IpAddress != "-"))
+    keys = ["DstDomain", "DstUser", "week_start"]
+    want = e.groupby(keys).ok.agg(["sum", "count"]).join(good.groupby(keys)[["Computer", "IpAddress", "WorkstationName"]].nunique()).fillna(0)
+    got = plans.logon_weekly_sketch_rollup(spark, SF_MID).toPandas().fillna({"DstDomain": "none"}).set_index(keys)
+    assert len(got) == len(want) and set(got.index) == set(want.index)
+    want = want.loc[got.index]
+    assert (got.SuccessfulLogons == want["sum"]).all() and (got.FailedLogons == want["count"] - want["sum"]).all()
+    for ours, exact in (("ComputersSuccessfulAccess", "Computer"), ("SrcIpSuccessfulAccess", "IpAddress"),
+                        ("SrcHostNameSuccessfulAccess", "WorkstationName")):
+        assert ((got[ours] - want[exact]).abs() <= (want[exact] * 0.05).clip(lower=1)).all()
+        assert ((got[ours] == 0) == (want[exact] == 0)).all()
+
+
+def test_findings_from_raw_events_carry_their_evidence(spark):
+    found = plans.logon_event_hunt(spark, SF_MID).toPandas()
+    assert len(found) and (found.score > 0).all() and (found.SuccessfulLogons > 0).all()
+    days = {k: g for k, g in _events_of_days(spark).groupby(["DstDomain", "DstUser", "Date"])}
+    for row in found.itertuples():
+        own = days[row.DstDomain or "none", row.DstUser, row.Date]
+        assert (row.first_event, row.last_event) == (own.TimeGenerated.min().tz_localize(None), own.TimeGenerated.max().tz_localize(None))
+        assert list(row.computers) == sorted(set(own.Computer.str.lower()))
+        assert list(row.sources) == sorted(set(own.IpAddress.dropna()) - {"-"})
+        assert row.FailedLogons + row.SuccessfulLogons == len(own)
+
+
+def test_saved_forest_scores_old_and_new_days(spark, scratch):
+    from quarry.operators.forest import fit_isolation_forest, score_isolation_forest
+    daily = spark.read.schema(SCHEMAS["logon_daily"]).parquet(f"{SF_MID}/logon_daily.parquet")
+    history = lg.zscores(daily.where("Date < '2026-03-15'"))
+    plans.fit_scorer(daily.where("Date < '2026-03-15'"), scratch)
+    first = score_isolation_forest(history, fit_isolation_forest(history, lg.FEATURES), lg.FEATURES)
+    again = plans.score_new_days(history, scratch)
+    assert sorted(again.select("row_id", "raw_score").collect()) == sorted(first.select("row_id", "raw_score").collect())
+    share = again.where("anomaly = -1").count() / again.count()
+    assert 0 < share <= 0.011
+    new = plans.logon_forest_rescore(spark, SF_MID).toPandas()
+    assert len(new) == daily.where("Date >= '2026-03-15'").count() and new.threshold.nunique() == 1
+    assert (new.anomaly == -1).mean() < 0.05 and ((new.score > 0) == (new.anomaly == -1)).all()
