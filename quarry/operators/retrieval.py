@@ -3,26 +3,26 @@ hashed-term text encoder, exact cosine top-k, and prompt assembly around a
 caller-supplied generator.
 
 Exact top-k scores every question against every document, which is the work
-the task asks for.  It is done as a blocked matrix product: questions and
-documents are cut into blocks of bounded size, each (question block, document
-block) cell is scored with one NumPy product inside ``applyInPandas``, and only
-the k best documents per question leave the cell.  No pair ever becomes a row,
-no block grows with the data, and the per-question merge sees at most k rows
-per document block."""
+the task asks for.  It is done as a blocked matrix product: documents are dealt
+into blocks of bounded size, the questions stream past each block, and only the k
+best documents per question leave it.  No pair ever becomes a row, no block grows
+with the data, and the per-question merge sees at most k rows per document block."""
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.hashing import hash_bucket
+from quarry.session import ship_package
 
 DIM = 64
 
@@ -106,55 +106,73 @@ def embed_text(df: DataFrame, keys: list[str], text: str,
     return df.select(*keys, text).mapInPandas(run, schema)
 
 
-def _topk_cell(k: int):
-    def score(qs: pd.DataFrame, ds: pd.DataFrame) -> pd.DataFrame:
-        if qs.empty or ds.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "did": pd.Series([], dtype="int64"),
-                                 "cosine": pd.Series([], dtype="float64")})
-        q = np.vstack(qs["qv"].to_numpy()).astype(np.float64)
-        d = np.vstack(ds["dv"].to_numpy()).astype(np.float64)
-        qn, dn = np.linalg.norm(q, axis=1), np.linalg.norm(d, axis=1)
-        sims = q @ d.T
-        denom = np.outer(qn, dn)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            sims = np.where(denom > 0, sims / np.where(denom > 0, denom, 1.0), 0.0)
-        dids = ds["did"].to_numpy()
-        out_q, out_d, out_s = [], [], []
-        kk = min(k, d.shape[0])
-        for i, qid in enumerate(qs["qid"].to_numpy()):
-            row = sims[i]
-            if kk < row.size:
-                cut = np.partition(row, row.size - kk)[row.size - kk]
-                cand = np.nonzero(row >= cut)[0]
-            else:
-                cand = np.arange(row.size)
-            order = cand[np.lexsort((dids[cand], -row[cand]))][:kk]
-            out_q.extend([qid] * len(order))
-            out_d.extend(dids[order])
-            out_s.extend(row[order])
-        return pd.DataFrame({"qid": np.asarray(out_q, dtype="int64"), "did": np.asarray(out_d, dtype="int64"),
-                             "cosine": np.asarray(out_s, dtype="float64")})
-    return score
+def _best(sims: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """Per row of ``sims`` the columns of its k highest values, ties to the smaller id."""
+    k = min(k, len(ids))
+    cuts = np.partition(sims, sims.shape[1] - k, axis=1)[:, sims.shape[1] - k]
+    found = []
+    for row, cut in zip(sims, cuts):
+        near = np.flatnonzero(row >= cut)
+        found.append(near[np.lexsort((ids[near], -row[near]))][:k])
+    return found
+
+
+def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows scaled to norm 1; zero vectors stay."""
+    rows = vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(norms > 0, norms, 1.0)
 
 
 def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 4, query_key: str = "question_id",
                  query_vec: str = "vector", doc_key: str = "doc_id", doc_vec: str = "vector",
-                 query_block: int = 2048, doc_block: int = 8192) -> DataFrame:
+                 query_block: int = 64, doc_block: int = 65_536, digits: int | None = None) -> DataFrame:
     """For every query, the k documents of highest cosine similarity (computed
-    in double; 0 when a norm is 0), ranked by cosine descending then doc id.
-
-    Each block cell holds at most ``query_block`` queries and ``doc_block``
-    documents; the number of blocks follows the two row counts."""
-    nq, nd = queries.count(), corpus.count()
-    pq, pd_ = max(1, math.ceil(nq / query_block)), max(1, math.ceil(nd / doc_block))
-    q = queries.select(F.col(query_key).alias("qid"), F.col(query_vec).alias("qv"),
-                       F.pmod(F.xxhash64(query_key), F.lit(pq)).cast("int").alias("qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(pd_ - 1))).alias("db"))
-    d = corpus.select(F.col(doc_key).alias("did"), F.col(doc_vec).alias("dv"),
-                      F.pmod(F.xxhash64(doc_key), F.lit(pd_)).cast("int").alias("db"),
-                      F.explode(F.sequence(F.lit(0), F.lit(pq - 1))).alias("qb"))
-    cells = (q.groupBy("qb", "db").cogroup(d.groupBy("qb", "db"))
-              .applyInPandas(_topk_cell(k), "qid long, did long, cosine double"))
+    in double; 0 when a norm is 0), ranked by cosine descending then doc id.  With
+    ``digits`` the cosines are rounded before they are ranked.
+
+    Documents are dealt into blocks once and never copied; the queries go to every
+    block.  A task holds one block of about ``doc_block`` documents at most while the
+    queries stream past it, ``query_block`` at a time."""
+    spark, n = queries.sparkSession, corpus.count()
+    blocks = max(1, math.ceil(n / doc_block), min(spark.sparkContext.defaultParallelism, n // 1024))
+    d = corpus.select(F.pmod(F.xxhash64(doc_key), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"),
+                      F.col(doc_key).cast("long").alias("id"), F.col(doc_vec).alias("v"))
+    q = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"),
+                       F.col(query_key).cast("long").alias("id"), F.col(query_vec).alias("v"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, parts, ids, docs = None, [], None, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            numbers, asks = table["block"].to_numpy(), table["asks"].to_numpy()
+            edges = [0, *(np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1).tolist(), len(numbers)]
+            for start, end in zip(edges, edges[1:]):
+                if start == end:
+                    continue
+                rows = table.slice(start, end - start)
+                if numbers[start] != block:
+                    block, parts, docs = numbers[start], [], None
+                if not asks[start]:
+                    parts.append(rows)
+                    continue
+                if docs is None and parts:
+                    held = pa.concat_tables(parts)
+                    ids, docs, parts = held["id"].to_numpy(), _unit_rows(held["v"]), []
+                for i in range(0, len(rows) if docs is not None else 0, query_block):
+                    asked = rows.slice(i, query_block)
+                    sims = _unit_rows(asked["v"]) @ docs.T
+                    sims = sims if digits is None else np.round(sims, digits)
+                    found = _best(sims, ids, k)
+                    at = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                    best = np.concatenate(found)
+                    yield pa.RecordBatch.from_arrays(
+                        [asked["id"].combine_chunks().take(pa.array(at)), pa.array(ids[best]), pa.array(sims[at, best])],
+                        ["qid", "did", "cosine"])
+
+    ship_package(spark)
+    cells = d.unionByName(q).repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInArrow(
+        score, "qid long, did long, cosine double")
     w = Window.partitionBy("qid").orderBy(F.col("cosine").desc(), F.col("did").asc())
     ranked = cells.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select(F.col("qid").alias(query_key), "rank", F.col("did").alias(doc_key), "cosine")

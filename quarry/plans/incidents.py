@@ -89,6 +89,35 @@ def incident_answers(spark: SparkSession, data_dir: str,
     return rt.generate_answers(incident_prompts(spark, data_dir), generator)
 
 
+def incident_texts(kb: DataFrame) -> DataFrame:
+    """Title and response steps of every incident as one text."""
+    return kb.select("doc_id", F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
+                                        F.coalesce("incident_response_steps", F.lit(""))).alias("text"))
+
+
+def search_texts(questions: DataFrame, kb: DataFrame, k: int = TOP_K,
+                 encoder: Callable[[list[str]], list[list[float]]] | None = None) -> DataFrame:
+    """The k closest incidents of every question (question_id, prompt), from texts alone.
+
+    Questions and incidents are embedded by ``encoder``, or by the offline hashed-term
+    encoder without one.  A question that can't be embedded, or has a zero vector, gives
+    one row of rank 0 with an error and touches no other.  Cosines are rounded to 9
+    places; equal ones rank by doc_id."""
+    docs = cut_lineage(rt.embed_text(incident_texts(kb), ["doc_id"], "text", encoder)).where(F.col("error").isNull())
+    asked = cut_lineage(rt.embed_text(questions, ["question_id"], "prompt", encoder))
+    usable = F.col("error").isNull() & F.exists("vector", lambda x: x != 0)
+    hits = rt.cosine_top_k(asked.where(usable), docs, k, digits=9).withColumn("error", F.lit(None).cast("string"))
+    failed = asked.where(~F.coalesce(usable, F.lit(False))).select(
+        "question_id", F.lit(0).alias("rank"), F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("double").alias("cosine"),
+        F.lit("embedding failed").alias("error"))
+    return hits.unionByName(failed)
+
+
+def incident_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four closest incidents of every question by its text, with encoder errors."""
+    return search_texts(_questions(spark, data_dir), _kb(spark, data_dir))
+
+
 def answer_questions(questions: DataFrame, kb: DataFrame, k: int = TOP_K,
                      generator: Callable[[str, dict], str] | None = None,
                      encoder: Callable[[list[str]], list[list[float]]] | None = None,
@@ -100,10 +129,8 @@ def answer_questions(questions: DataFrame, kb: DataFrame, k: int = TOP_K,
     place of an answer; such an incident isn't retrieved.  With ``encode_text=False`` the
     stored vectors are used, and questions without a usable one have no hits."""
     if encode_text:
-        texts = kb.select("doc_id", F.concat(F.coalesce("incident", F.lit("")), F.lit(" "),
-                                             F.coalesce("incident_response_steps", F.lit(""))).alias("text"))
         # Written once, as calls to an encoder are slow and may differ the next time.
-        docs = cut_lineage(rt.embed_text(texts, ["doc_id"], "text", encoder)).where(F.col("error").isNull())
+        docs = cut_lineage(rt.embed_text(incident_texts(kb), ["doc_id"], "text", encoder)).where(F.col("error").isNull())
         vectors = cut_lineage(rt.embed_text(questions, ["question_id"], "prompt", encoder))
     else:
         docs = rt.load_vectors(kb)[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from quarry.operators import retrieval as rt
@@ -18,6 +19,7 @@ CASES = [
     ("incident_lookup", ["question_id", "rank"]),
     ("incident_context", ["question_id"]),
     ("incident_prompts", ["question_id"]),
+    ("incident_text_search", ["question_id", "rank"]),
 ]
 
 
@@ -39,6 +41,33 @@ def test_top_k_worked_example_and_small_blocks(spark):
     assert len(many) == 5
 
 
+def test_top_k_over_many_blocks_equals_one_product(spark):
+    draw = np.random.default_rng(2)
+    docs, asked = draw.integers(-3, 4, (700, 6)).astype(float), draw.integers(-3, 4, (90, 6)).astype(float)
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"{key} long, vector array<float>").repartition(5)
+              for x, key in ((docs, "doc_id"), (asked, "question_id"))]
+    norms = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(docs, axis=1))
+    sims = np.round(np.where(norms > 0, asked @ docs.T / np.where(norms > 0, norms, 1), 0), 9)
+    want = {(q, r + 1): (d, sims[q, d]) for q in range(90) for r, d in enumerate(np.lexsort((np.arange(700), -sims[q]))[:5])}
+    got = rt.cosine_top_k(frames[1], frames[0], 5, doc_block=64, query_block=7, digits=9).collect()
+    assert {(r["question_id"], r["rank"]): (r["doc_id"], r["cosine"]) for r in got} == want
+    assert rt.cosine_top_k(frames[1], frames[0].limit(0), 5).count() == rt.cosine_top_k(frames[1].limit(0), frames[0], 5).count() == 0
+
+
+def test_text_search_reports_what_an_encoder_refuses(spark):
+    # Made-up questions; the encoder refuses one text and counts a word in the others.
+    questions = spark.createDataFrame([(1, "disk"), (2, "refused"), (3, "DISK  disk"), (4, None)], "question_id long, prompt string")
+    kb = spark.createDataFrame([(7, "login", None), (8, "disk", "restart")], "doc_id long, incident string, incident_response_steps string")
+
+    def encoder(texts):
+        if "refused" in texts:
+            raise ValueError("text refused")
+        return [[float(t.lower().count("disk")), float("login" in t)] for t in texts]
+
+    rows = {(r["question_id"], r["rank"]): (r["doc_id"], r["error"]) for r in plans.search_texts(questions, kb, 1, encoder).collect()}
+    assert rows == {(1, 1): (8, None), (3, 1): (8, None), (2, 0): (None, "embedding failed"), (4, 0): (None, "embedding failed")}
+
+
 def test_generator_failure_marks_its_row_only(spark):
     prompts = spark.createDataFrame([(1, "ok"), (2, "boom"), (3, "ok too")], "question_id long, prompt_text string")
 
