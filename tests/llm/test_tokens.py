@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -42,6 +44,15 @@ def test_words_encode_like_whole_texts():
         assert ids(packed) == library.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+def test_mixed_characters_encode_like_the_library():
+    path, draw = tokenizer_file("word_bpe_49k.json"), random.Random(1)
+    library, own = Tokenizer.from_file(path), WordEncoder(path)
+    characters = [*map(chr, range(0x300)), *"<|endoftext|>" * 3, *"'strevmld" * 20, *"ABCabc ,.!?\n " * 30]
+    for _ in range(1500):
+        text = "".join(draw.choice(characters) for _ in range(draw.randint(1, 80)))
+        assert ids(own.encode([text.encode()])[0]) == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_pieces_are_powers_of_two():
     assert binary_pieces(1, 8) == [(0, 1)]
     assert binary_pieces(21, 8) == [(0, 8), (8, 8), (16, 4), (20, 1)]
