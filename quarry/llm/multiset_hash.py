@@ -4,7 +4,7 @@ A document is the multiset of its paragraphs (lines).  Every paragraph is hashed
 a wide vector, and the fingerprint is the sum of these vectors modulo a power of
 two: the order of paragraphs does not matter, and a paragraph is inserted or deleted
 by adding or subtracting its vector.  The vector has two parts: eight 64-bit lanes
-from a cryptographic hash, which tell different multisets apart, and 256 16-bit
+from a cryptographic hash, which tell different multisets apart, and 256 32-bit
 lanes that count signed word shingles, whose inner products estimate how much two
 documents share."""
 
@@ -46,7 +46,7 @@ def fingerprints(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     lane = owner[line] * LANES + (hashes % np.uint64(LANES)).astype(np.int64)
     sign = 1.0 - 2.0 * (hashes >> np.uint64(63)).astype(np.float64)
     counted = np.bincount(lane, sign, minlength=len(texts) * LANES).astype(np.int64).reshape(-1, LANES)
-    return exact, counted.astype(np.uint16)
+    return exact, counted.astype(np.uint32)
 
 
 def combine(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], sign: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def combine(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Estimated share of common shingles, from 0 to 1, row by row; 1 for equal
     fingerprints, and below 1 for different ones."""
-    x, y = a[1].view(np.int16).astype(np.float64), b[1].view(np.int16).astype(np.float64)
+    x, y = a[1].view(np.int32).astype(np.float64), b[1].view(np.int32).astype(np.float64)
     whole = (x * x).sum(axis=1) + (y * y).sum(axis=1)
     same = (a[0] == b[0]).all(axis=1)
     return np.where(same, 1.0, np.clip(2 * (x * y).sum(axis=1) / np.maximum(whole, 1), 0, 1 - 1e-6))
@@ -65,7 +65,7 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 def encoded(prints: tuple[np.ndarray, np.ndarray]) -> list[str]:
     """Fingerprints as base64 text."""
-    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<u2").tobytes()).decode() for a, b in zip(*prints)]
+    return [base64.b64encode(a.astype("<u8").tobytes() + b.astype("<u4").tobytes()).decode() for a, b in zip(*prints)]
 
 
 def in_order(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def groups(nodes: list[int], linked) -> dict[int, int]:
     return root
 
 
+def test_long_repetitive_texts_keep_their_likeness():
+    long, longer = (fingerprints([b"one two three four five " * n]) for n in (150_000, 200_000))
+    assert likeness(long, longer)[0] > 0.8
+
+
 def test_near_duplicate_groups(docs, no_docs, texts):
     prints = {i: plain_simhash(t) for i, t in texts.items()}
     want = groups(sorted(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
