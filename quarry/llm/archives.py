@@ -22,7 +22,7 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "type", "length"),
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
-_RECORD = "file string, offset long, url string, ip string, date string, type string, head binary, payload binary"
+_RECORD = "file string, filed string, offset long, url string, ip string, date string, type string, head binary, payload binary"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -63,15 +63,17 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Captures of all ARC files under ``path``, plain or gzip.  A file is read whole by one task."""
+    """Captures of all ARC files under ``path``, plain or gzip; ``filed`` is the date of the
+    file itself.  A file is read whole by one task."""
     ship_package(spark)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0), batch.column(1)):
-                rows = []
-                for offset, f, block in arc_records(_plain(content.as_py())):
-                    rows.append((file.as_py(), offset, f["url"], f["ip"], f["date"], f["type"], *_http(block)))
+                rows, plain = [], _plain(content.as_py())
+                filed = (plain[:plain.index(b"\n")].decode("utf-8", "replace").split(" ") + [""] * 3)[2]
+                for offset, f, block in arc_records(plain):
+                    rows.append((file.as_py(), filed, offset, f["url"], f["ip"], f["date"], f["type"], *_http(block)))
                     if len(rows) == 500:
                         yield _batch(rows, _RECORD)
                         rows = []
@@ -94,22 +96,36 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
 
 
+def arc_time(date: Column) -> Column:
+    """The time that an ARC date tells, from as many of its leading digits as make sense:
+    14 down to 4.  Null when not even the year does."""
+    earliest = "00000101000000"
+    return F.coalesce(*[F.when(date.rlike(f"^[0-9]{{{n}}}"),
+                               F.try_to_timestamp(F.concat(F.substring(date, 1, n), F.lit(earliest[n:])), F.lit("yyyyMMddHHmmss")))
+                        for n in range(14, 3, -2)])
+
+
 def to_warc(captures: DataFrame, keep: Column) -> DataFrame:
     """WARC records of ARC captures.
 
+    What did not come by HTTP, such as a ``dns:`` answer, or has no HTTP header becomes a
+    resource of its own content type.  A date that can't be read gives way to the file's.
+
     Of the captures with one payload, that with the largest ``keep`` is the response
     and the others revisit it; ties go to the later place in the archive.  Identifiers
     follow from a capture's place, so a second conversion gives the same ones."""
     place = F.md5(F.concat_ws(" ", "file", "offset", "url", "date"))
+    resource = (F.length("head") == 0) & ((F.length("payload") > 0) | ~F.col("url").rlike("(?i)^https?:"))
+    captured = F.coalesce(arc_time(F.col("date")), arc_time(F.col("filed")), F.timestamp_seconds(F.lit(0)))
     made = captures.select(
-        "url", "head", "payload", base32_sha1(F.col("payload")).alias("digest"), keep.alias("keep"),
+        resource.alias("resource"), F.when(resource, F.col("type")).otherwise("application/http;msgtype=response").alias("content_type"), "url", "head", "payload", base32_sha1(F.col("payload")).alias("digest"), keep.alias("keep"),
         F.regexp_replace(place, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "urn:uuid:$1-$2-3$3-a$4-$5").alias("record_id"),
-        F.date_format(F.to_timestamp("date", "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
-    first = made.groupBy(F.col("digest").alias("_digest")).agg(F.max(F.struct("keep", "record_id", "url", "captured")).alias("first"))
+        F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("captured"))
+    first = made.groupBy(F.col("digest").alias("_digest")).agg(F.max(F.when(~F.col("resource"), F.struct("keep", "record_id", "url", "captured"))).alias("first"))
     made = made.join(first, F.col("digest") == F.col("_digest"))
-    revisit = F.col("record_id") != F.col("first.record_id")
+    revisit = ~F.col("resource") & (F.col("record_id") != F.col("first.record_id"))
     return made.select(
-        "record_id", F.when(revisit, "revisit").otherwise("response").alias("record_type"), "url", "captured", "digest",
+        "record_id", F.when(revisit, "revisit").when(F.col("resource"), "resource").otherwise("response").alias("record_type"), "content_type", "url", "captured", "digest",
         F.when(revisit, F.col("first.record_id")).alias("refers_to"), F.when(revisit, F.col("first.url")).alias("refers_url"),
         F.when(revisit, F.col("first.captured")).alias("refers_date"),
         F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload")).alias("block"))
@@ -129,7 +145,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-Block-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("block")))), line("WARC-Profile", profile),
         line("WARC-Refers-To", F.concat(F.lit("<"), "refers_to", F.lit(">"))),
         line("WARC-Refers-To-Target-URI", F.col("refers_url")), line("WARC-Refers-To-Date", F.col("refers_date")),
-        F.lit("Content-Type: application/http;msgtype=response\r\n"), line("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n")])
+        line("Content-Type", F.col("content_type")), line("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n")])
     records.select(F.concat(head, F.col("block").cast("string")).alias("value")).write.option("lineSep", "\r\n\r\n").option(
         "compression", "gzip").text(path)
 

@@ -59,6 +59,25 @@ def test_conversion(spark, scratch):
     assert revisit.digest == response.digest == digest
 
 
+def test_odd_dates_and_records_without_http(spark, scratch):
+    dates = {b"20011350996199": "2001-01-01T00:00:00Z", b"200102030405": "2001-02-03T04:05:00Z", b"0": "2001-01-01T00:00:00Z",
+             b"20010203040506": "2001-02-03T04:05:06Z"}
+    captures = [(b"http://%s.example/" % date, date, PAGE + date) for date in dates] + [(b"dns:a.example", b"20010203040506", b"192.0.2.7\n")] * 2
+    with open(f"{scratch}/odd.arc", "wb") as file:
+        file.write(arc(BLOCK_1, b"", captures))
+    write_warc(to_warc(read_arc(spark, f"{scratch}/odd.arc"), F.col("date")), f"{scratch}/warc")
+    rows = read_warc(spark, f"{scratch}/warc").collect()
+    assert {r.url: r.captured for r in rows if r.record_type == "response"} == {f"http://{d.decode()}.example/": t for d, t in dates.items()}
+    assert [(r.record_type, r.payload) for r in rows if r.url == "dns:a.example"] == [("resource", b"192.0.2.7\n")] * 2
+
+
+def test_an_archive_without_captures(spark, scratch):
+    with open(f"{scratch}/none.arc", "wb") as file:
+        file.write(arc(BLOCK_1, b"", []))
+    write_warc(to_warc(read_arc(spark, f"{scratch}/none.arc"), F.col("date")), f"{scratch}/warc")
+    assert read_warc(spark, f"{scratch}/warc").count() == 0
+
+
 def test_warc_records_by_declared_length():
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 12\r\n\r\na\r\n\r\nWARC/1.\r\n\r\n"
     assert [block for _, block in warc_records(record * 2)] == [b"a\r\n\r\nWARC/1."] * 2
