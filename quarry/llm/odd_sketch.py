@@ -35,6 +35,8 @@ SKETCH_BITS = 512
 SLACK = 5.0
 #: Rows of a group that are compared with each other at once, at most about twice.
 BLOCK_ROWS = 512
+#: Bits of the map that tells which texts are read again: 16 MB with their places.
+MARKS = 1 << 26
 _HASH_BITS = 56
 _MULTIPLIERS = np.random.default_rng(20250111).integers(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -200,6 +202,19 @@ def links_within(members: DataFrame, sets: DataFrame, near: Callable[[pa.Table],
     return dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(find, "a long, b long")
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows (doc_id, text) whose id may be in ``ids`` (doc_id), without a shuffle of the texts.
+
+    The ids' hashes are marked in a bitmap, which is broadcast: MARKS bits at most, however
+    many ids there are.  When it fills up, more rows pass; none of ``ids`` is ever lost."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    marks = ids.select(word.alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int))").alias("mark"))
+    marks = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    found = docs.select("doc_id", "text", word.alias("word"), bit.alias("bit")).join(F.broadcast(marks), "word")
+    return found.where(F.expr("getbit(marks, bit) = 1")).select("doc_id", "text")
+
+
 def with_shingles(docs: DataFrame, words: int) -> DataFrame:
     """Rows (node, n, payload): every document's distinct shingle hashes."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +243,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     screened = links_within(nodes.select(F.explode("bands").alias("key"), "node"), nodes.drop("bands"),
                             lambda rows: sketches_near(rows, percent / 100))
     families = connected_components(screened).withColumnRenamed("component", "key")
-    sets = with_shingles(docs.join(families.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words)
+    ids = families.select(F.col("node").alias("doc_id"))
+    sets = with_shingles(likely_among(docs, ids).join(ids, "doc_id", "left_semi"), words)
     links = links_within(families, sets, lambda rows: sets_near(rows, percent))
     groups = connected_components(links)
     found = firsts.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))

@@ -75,3 +75,11 @@ def test_sketches_tell_similarities_apart():
     _, sketches = odd_sketch.signatures(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
     table = pa.table({"n": [4000] * 3, "payload": pa.array(sketches.view(np.int64).tolist())})
     assert odd_sketch.sketches_near(table, 0.8).tolist() == [[True, True, False], [True, True, False], [False, False, True]]
+
+
+def test_marked_ids_are_never_lost(spark, monkeypatch):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'x' as text")
+    wanted = docs.where("doc_id % 10 = 3").select("doc_id")
+    assert odd_sketch.likely_among(docs, wanted).count() < 310
+    monkeypatch.setattr(odd_sketch, "MARKS", 64)
+    assert odd_sketch.likely_among(docs, wanted).join(wanted, "doc_id", "left_semi").count() == 300
