@@ -244,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                             lambda rows: sketches_near(rows, percent / 100))
     families = connected_components(screened).withColumnRenamed("component", "key")
     ids = families.select(F.col("node").alias("doc_id"))
-    sets = with_shingles(likely_among(docs, ids).join(ids, "doc_id", "left_semi"), words)
+    # An inner join, as Spark would run a semi join before the filter by the bitmap.
+    sets = with_shingles(likely_among(docs, ids).join(ids, "doc_id"), words)
     links = links_within(families, sets, lambda rows: sets_near(rows, percent))
     groups = connected_components(links)
     found = firsts.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
