@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
-Each table projects the unit vectors on random Gaussian directions and cuts the
+Each table maps the unit vectors on to random Gaussian directions and cuts the
 projections into cells.  A neighbour's displacement along such a direction is
 Gaussian as well, so the probability that it lies in a given cell is known.  A query
 visits the cells around its own in that order until the probabilities of the
