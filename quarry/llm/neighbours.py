@@ -31,10 +31,10 @@ from quarry.llm.rolling import mix
 from quarry.session import cut_lineage, ship_package
 from quarry.sources.tables import table_path
 
-TABLES, DIRECTIONS, CELL_WIDTH, SEED = 3, 12, 2.0, 5
+TABLES, DIRECTIONS, CELL_WIDTH, SEED = 4, 12, 2.3, 5
 #: Probability of meeting a neighbour in one table, and the probes that a query makes
 #: there at most.
-TARGET, PROBES = 0.5, 512
+TARGET, PROBES = 0.6, 512
 #: Vectors sampled to estimate how far neighbours are, and the least distance assumed.
 SAMPLE, NEAREST = 2000, 0.075
 #: Cells of one level are wider by this factor than those of the level before.
