@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import ship_package
+from quarry.session import cut_lineage, ship_package
 
 #: Fields of a record line by ARC version.
 ARC_FIELDS = {
@@ -23,6 +23,8 @@ ARC_FIELDS = {
     b"2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"),
 }
 _RECORD = "file string, filed string, offset long, url string, ip string, date string, type string, head binary, payload binary"
+#: A year, followed by month, day, hour, minute and second as far as they are possible.
+_LEADING_DATE = r"^\d{4}((0[1-9]|1[0-2])((0[1-9]|[12]\d|3[01])(([01]\d|2[0-3])([0-5]\d([0-5]\d)?)?)?)?)?"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -99,10 +101,14 @@ def base32_sha1(data: Column) -> Column:
 def arc_time(date: Column) -> Column:
     """The time that an ARC date tells, from as many of its leading digits as make sense:
     14 down to 4.  Null when not even the year does."""
-    earliest = "00000101000000"
-    return F.coalesce(*[F.when(date.rlike(f"^[0-9]{{{n}}}"),
-                               F.try_to_timestamp(F.concat(F.substring(date, 1, n), F.lit(earliest[n:])), F.lit("yyyyMMddHHmmss")))
-                        for n in range(14, 3, -2)])
+    lead = F.regexp_extract(date, _LEADING_DATE, 0)
+
+    def time(digits: Column) -> Column:
+        # What is missing becomes the earliest month, day or time.
+        return F.try_to_timestamp(F.concat(digits, F.substring(F.lit("00000101000000"), F.length(digits) + 1, F.lit(14))), F.lit("yyyyMMddHHmmss"))
+
+    # A month that is too short for its day still counts.
+    return F.when(lead != "", F.coalesce(time(lead), time(F.substring(lead, 1, 6))))
 
 
 def to_warc(captures: DataFrame, keep: Column) -> DataFrame:
@@ -185,3 +191,32 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     yield _batch(rows, schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, schema)
+
+
+def convert(spark: SparkSession, arc_path: str, warc_path: str, keep: Column) -> None:
+    """Write the captures of all ARC files under ``arc_path`` as WARC files."""
+    write_warc(to_warc(read_arc(spark, arc_path), keep), warc_path)
+
+
+def http_field(name: str) -> Column:
+    """A number from a record's HTTP header."""
+    return F.regexp_extract(F.col("head").cast("string"), rf"\r\n{name}: (\d+)\r\n", 1).cast("long")
+
+
+def payload_index(spark: SparkSession, path: str, key: Column) -> DataFrame:
+    """Rows (key, payload_bytes, payload_digest, record_type, refers_to) of all WARC records
+    under ``path``; ``key`` names a record by its columns, and refers_to is the key of the
+    response that a revisit repeats, null where that is not among the records.
+
+    A revisit doesn't hold its payload, so the HTTP header tells the length.  The archives
+    are read once.  Pages that are null or empty have a payload of 0 bytes, repeated rows
+    are records of their own, and no files give no rows."""
+    records = cut_lineage(read_warc(spark, path).select(
+        key.alias("key"), F.when(F.col("record_type") == "revisit", http_field("Content-Length")).otherwise(
+            F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), "record_type", "record_id", "refers_to"))
+    kept = records.where("record_type = 'response'").select(F.col("record_id").alias("_id"), F.col("key").alias("_key"))
+    revisits = records.where("record_type = 'revisit'").join(kept, F.col("refers_to") == F.col("_id"), "left")
+    columns = ["key", "payload_bytes", "payload_digest", "record_type"]
+    return records.where("record_type != 'revisit'").select(*columns, F.lit(None).cast(records.schema["key"].dataType).alias("refers_to")).unionByName(
+        revisits.select(*columns, F.col("_key").alias("refers_to")))

@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.archives import arc_records, read_arc, read_warc, to_warc, warc_records, write_warc
+from quarry.llm.archives import arc_records, convert, http_field, payload_index, read_arc, read_warc, to_warc, warc_records, write_warc
 
 BLOCK_1 = b"1 0 Example\nURL IP-address Archive-date Content-type Archive-length\n"
 BLOCK_2 = b"2 0 Example\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n"
@@ -71,11 +71,28 @@ def test_odd_dates_and_records_without_http(spark, scratch):
     assert [(r.record_type, r.payload) for r in rows if r.url == "dns:a.example"] == [("resource", b"192.0.2.7\n")] * 2
 
 
+def test_payload_index(spark, scratch):
+    """Pages with equal, empty and long payloads, one of them stored twice."""
+    pages = [(1, b"same"), (2, b""), (3, b"same"), (4, b"long page " * 200_000), (5, b""), (3, b"same")]
+    captures = [(b"http://a.example/", b"20010203040506", b"HTTP/1.1 200 OK\r\nX-Number: %d\r\nContent-Length: %d\r\n\r\n%s" % (
+        number, len(html), html)) for number, html in pages]
+    with open(f"{scratch}/pages.arc", "wb") as file:
+        file.write(arc(BLOCK_1, b"", captures))
+    convert(spark, f"{scratch}/pages.arc", f"{scratch}/warc", http_field("X-Number"))
+    rows = payload_index(spark, f"{scratch}/warc", http_field("X-Number")).collect()
+    assert sorted((r.key, r.payload_bytes, r.record_type, r.refers_to or 0) for r in rows) == [
+        (1, 4, "revisit", 3), (2, 0, "revisit", 5), (3, 4, "response", 0), (3, 4, "revisit", 3), (4, 2_000_000, "response", 0),
+        (5, 0, "response", 0)]
+    digests = {html: base64.b32encode(hashlib.sha1(html).digest()).decode() for _, html in pages}
+    assert {(r.key, r.payload_digest) for r in rows} == {(number, digests[html]) for number, html in pages}
+
+
 def test_an_archive_without_captures(spark, scratch):
     with open(f"{scratch}/none.arc", "wb") as file:
         file.write(arc(BLOCK_1, b"", []))
     write_warc(to_warc(read_arc(spark, f"{scratch}/none.arc"), F.col("date")), f"{scratch}/warc")
     assert read_warc(spark, f"{scratch}/warc").count() == 0
+    assert payload_index(spark, f"{scratch}/warc", http_field("X-Number")).count() == 0
 
 
 def test_warc_records_by_declared_length():
