@@ -61,7 +61,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table documents.  Each result is written to the shared folder
-    and read again, so a lost executor costs at most one stage's work."""
+    and read again, so a lost executor costs at most one stage's work.
+
+    Documents with a null or empty text count as copies of each other, so one of them
+    stays, and gives a sequence with the end mark alone.  No documents give no sequences."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
