@@ -3,9 +3,9 @@ hashed-term text encoder, exact cosine top-k, and prompt assembly around a
 caller-supplied generator.
 
 Exact top-k scores every question against every document, which is the work
-the task asks for.  It is done as a blocked matrix product: documents are dealt
-into blocks of bounded size, the questions stream past each block, and only the k
-best documents per question leave it.  No pair ever becomes a row, no block grows
+the task asks for.  It is done as a blocked matrix product: documents and questions
+are dealt into blocks of bounded size, every pair of blocks is one task, and only the k
+best documents per question leave it.  No pair ever becomes a row, no task grows
 with the data, and the per-question merge sees at most k rows per document block."""
 
 from __future__ import annotations
@@ -106,15 +106,32 @@ def embed_text(df: DataFrame, keys: list[str], text: str,
     return df.select(*keys, text).mapInPandas(run, schema)
 
 
-def _best(sims: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row of ``sims`` the columns of its k highest values, ties to the smaller id."""
-    k = min(k, len(ids))
-    cuts = np.partition(sims, sims.shape[1] - k, axis=1)[:, sims.shape[1] - k]
-    found = []
-    for row, cut in zip(sims, cuts):
-        near = np.flatnonzero(row >= cut)
-        found.append(near[np.lexsort((ids[near], -row[near]))][:k])
-    return found
+def _nearest(asked: np.ndarray, docs: np.ndarray, k: int, digits: int | None, width: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """Per row of ``asked`` the positions in ``docs`` of its k highest products, best first and
+    ties to the earlier position (-1 where there is none), and these products.
+
+    Products are made ``width`` documents at a time.  Only those that beat a row's k-th best
+    so far are put in order, so nearly all of the work is the product itself."""
+    best, at = np.full((len(asked), k), -np.inf), np.full((len(asked), k), -1)
+    unit = 0.0 if digits is None else 10.0 ** -digits
+    for start in range(0, len(docs), width):
+        sims = asked @ docs[start:start + width].T
+        if start:
+            near = sims > best[:, -1:] + 0.4 * unit
+        else:
+            last = max(0, sims.shape[1] - k)
+            near = sims >= np.partition(sims, last, axis=1)[:, last:last + 1] - 1.1 * unit
+        row, col = np.nonzero(near)
+        if not len(row):
+            continue
+        found = sims[row, col] if digits is None else np.round(sims[row, col], digits)
+        rows = np.concatenate([np.repeat(np.arange(len(asked)), k), row])
+        values, places = np.concatenate([best.ravel(), found]), np.concatenate([at.ravel(), col + start])
+        order = np.lexsort((places, -values, rows))
+        # Every row has its k earlier places at least.
+        kept = order[np.searchsorted(rows[order], np.arange(len(asked)))[:, None] + np.arange(k)]
+        best, at = values[kept], places[kept]
+    return at, best
 
 
 def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -126,52 +143,52 @@ def _unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 4, query_key: str = "question_id",
                  query_vec: str = "vector", doc_key: str = "doc_id", doc_vec: str = "vector",
-                 query_block: int = 64, doc_block: int = 65_536, digits: int | None = None) -> DataFrame:
+                 query_block: int = 32_768, doc_block: int = 32_768, digits: int | None = None) -> DataFrame:
     """For every query, the k documents of highest cosine similarity (computed
     in double; 0 when a norm is 0), ranked by cosine descending then doc id.  With
     ``digits`` the cosines are rounded before they are ranked.
 
-    Documents are dealt into blocks once and never copied; the queries go to every
-    block.  A task holds one block of about ``doc_block`` documents at most while the
-    queries stream past it, ``query_block`` at a time."""
+    Documents and queries are dealt into blocks, and every pair of a document block and a
+    query block is a task of its own: it holds about ``doc_block`` documents at most while
+    about ``query_block`` queries at most stream past.  More rows make more tasks, not
+    longer ones."""
     spark, n = queries.sparkSession, corpus.count()
     blocks = max(1, math.ceil(n / doc_block), min(spark.sparkContext.defaultParallelism, n // 1024))
-    d = corpus.select(F.pmod(F.xxhash64(doc_key), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"),
-                      F.col(doc_key).cast("long").alias("id"), F.col(doc_vec).alias("v"))
-    q = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("asks"),
-                       F.col(query_key).cast("long").alias("id"), F.col(query_vec).alias("v"))
+    slices = max(1, math.ceil(queries.count() / query_block))
+
+    def dealt(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    d = corpus.select(F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), dealt(doc_key, blocks).alias("block"),
+                      F.lit(False).alias("asks"), F.col(doc_key).cast("long").alias("id"), F.col(doc_vec).alias("v"))
+    q = queries.select(dealt(query_key, slices).alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                       F.lit(True).alias("asks"), F.col(query_key).cast("long").alias("id"), F.col(query_vec).alias("v"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts, ids, docs = None, [], None, None
+        parts, ids, docs = [], None, None
         for batch in batches:
             table = pa.Table.from_batches([batch])
-            numbers, asks = table["block"].to_numpy(), table["asks"].to_numpy()
-            edges = [0, *(np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1).tolist(), len(numbers)]
-            for start, end in zip(edges, edges[1:]):
-                if start == end:
-                    continue
-                rows = table.slice(start, end - start)
-                if numbers[start] != block:
-                    block, parts, docs = numbers[start], [], None
-                if not asks[start]:
-                    parts.append(rows)
-                    continue
-                if docs is None and parts:
-                    held = pa.concat_tables(parts)
-                    ids, docs, parts = held["id"].to_numpy(), _unit_rows(held["v"]), []
-                for i in range(0, len(rows) if docs is not None else 0, query_block):
-                    asked = rows.slice(i, query_block)
-                    sims = _unit_rows(asked["v"]) @ docs.T
-                    sims = sims if digits is None else np.round(sims, digits)
-                    found = _best(sims, ids, k)
-                    at = np.repeat(np.arange(len(found)), [len(f) for f in found])
-                    best = np.concatenate(found)
-                    yield pa.RecordBatch.from_arrays(
-                        [asked["id"].combine_chunks().take(pa.array(at)), pa.array(ids[best]), pa.array(sims[at, best])],
-                        ["qid", "did", "cosine"])
+            held = len(table) - np.count_nonzero(table["asks"].to_numpy())  # documents come first
+            if held:
+                parts.append(table.slice(0, held))
+            if held == len(table):
+                continue
+            if docs is None:
+                if not parts:
+                    return
+                stored = pa.concat_tables(parts).sort_by("id")
+                ids, docs, parts = stored["id"].to_numpy(), _unit_rows(stored["v"]), []
+            for i in range(held, len(table), 512):
+                asked = table.slice(i, 512)
+                at, best = _nearest(_unit_rows(asked["v"]), docs, k, digits)
+                row, rank = np.nonzero(at >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [asked["id"].combine_chunks().take(pa.array(row)), pa.array(ids[at[row, rank]]), pa.array(best[row, rank])],
+                    ["qid", "did", "cosine"])
 
     ship_package(spark)
-    cells = d.unionByName(q).repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInArrow(
+    cell = F.col("slice") * blocks + F.col("block")
+    cells = d.unionByName(q).repartitionById(slices * blocks, cell).sortWithinPartitions("asks").mapInArrow(
         score, "qid long, did long, cosine double")
     w = Window.partitionBy("qid").orderBy(F.col("cosine").desc(), F.col("did").asc())
     ranked = cells.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,18 @@ def test_top_k_worked_example_and_small_blocks(spark):
     assert len(many) == 5
 
 
+def test_more_questions_make_more_tasks_not_longer_ones(spark, capsys):
+    docs = spark.range(40).selectExpr("id as doc_id", "array(cast(id as float), 1f) as vector")
+    tasks = []
+    for n in (10, 30):
+        asked = spark.range(n).selectExpr("id as question_id", "array(cast(id as float), 1f) as vector")
+        found = rt.cosine_top_k(asked, docs, 2, doc_block=20, query_block=10)
+        found.explain()
+        tasks.append(int(re.search(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1]))
+        assert found.count() == 2 * n
+    assert tasks == [2, 6]
+
+
 def test_top_k_over_many_blocks_equals_one_product(spark):
     draw = np.random.default_rng(2)
     docs, asked = draw.integers(-3, 4, (700, 6)).astype(float), draw.integers(-3, 4, (90, 6)).astype(float)
