@@ -19,6 +19,7 @@ from quarry.operators.ordering import with_position
 from quarry.session import cut_lineage
 
 ACCOUNT = ["DstDomain", "DstUser"]
+DAY = [*ACCOUNT, "Date"]
 BASELINE_MEASURES = ["FailedLogons", "SuccessfulLogons", "ComputersSuccessfulAccess",
                      "SrcIpSuccessfulAccess"]
 RAW_FEATURES = ["ComputerDomainsSuccessfulAccess", "SrcHostNameSuccessfulAccess"]
@@ -35,6 +36,8 @@ SUCCESS, FAILURE = 4624, 4625
 TIE_DIGITS = 12
 #: Values that one task may put in order to read a quantile.
 ORDERED_AT_ONCE = 100_000
+#: Events that one task of a rollup holds, about.
+EVENTS_PER_TASK = 250_000
 
 
 def _daily_keys(events: DataFrame, *more: str) -> DataFrame:
@@ -52,6 +55,15 @@ def _daily_keys(events: DataFrame, *more: str) -> DataFrame:
             .where(F.col("DstUser").isNotNull() & (F.col("DstUser") != "") & (F.col("DstUser") != "-")))
 
 
+def _events_once(events: DataFrame) -> tuple[DataFrame, int]:
+    """(the rows of ``_daily_keys`` without re-delivered copies, their number of tasks).
+
+    Copies of an event are equal in all columns, so a plain distinct removes them.  The
+    events are dealt into as many tasks as they need, so that none holds more of a longer log."""
+    tasks = max(1, math.ceil(events.count() / EVENTS_PER_TASK))
+    return _daily_keys(events).repartition(tasks, "event_id").distinct(), tasks
+
+
 def _source_columns() -> dict[str, Column]:
     computer = F.lower(F.col("Computer"))
     dot = F.instr(computer, ".")
@@ -76,27 +88,30 @@ def daily_rollup(events: DataFrame, approximate: bool = False, lg_config_k: int
     many small groups cost little memory.  At ``lg_config_k`` = 14 the relative
     error of large counts is about 0.8%.  Sketches leave out empty strings, so every
     value is counted with a character in front."""
-    # Re-delivered events are exact copies, so a plain distinct over the pruned
-    # columns removes them with a hash aggregate (combined map-side).
-    rows = _daily_keys(events).distinct()
+    rows, tasks = _events_once(events)
     sources = _source_columns()
-    aggs = [F.count_if(~F.col("ok")).cast("long").alias("FailedLogons"),
-            F.count_if(F.col("ok")).cast("long").alias("SuccessfulLogons")]
-    for name, expr in sources.items():
-        value = F.when(F.col("ok"), expr)
-        if approximate:
-            estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), value), lg_config_k))
-            aggs.append(F.coalesce(estimate, F.lit(0)).cast("long").alias(name))
-        else:
-            aggs.append(F.count_distinct(value).cast("long").alias(name))
-    return rows.groupBy("DstDomain", "DstUser", "Date").agg(*aggs)
+    if approximate:
+        estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("ok"), F.concat(F.lit("="), value)), lg_config_k))
+                     for value in sources.values()]
+        return rows.groupBy(*DAY).agg(
+            F.count_if(~F.col("ok")).cast("long").alias("FailedLogons"), F.count_if(F.col("ok")).cast("long").alias("SuccessfulLogons"),
+            *[F.coalesce(e, F.lit(0)).cast("long").alias(name) for name, e in zip(sources, estimates)])
+    # An event's first value carries its counts; only successes have the others.
+    values = [F.struct(F.lit(i).alias("kind"), F.when(F.col("ok"), value).alias("value"),
+                       (F.col("ok") & F.lit(i == 0)).cast("long").alias("won"), (~F.col("ok") & F.lit(i == 0)).cast("long").alias("lost"))
+              for i, value in enumerate(sources.values())]
+    told = rows.select(*DAY, F.inline(F.when(F.col("ok"), F.array(*values)).otherwise(F.array(values[0]))))
+    distinct = told.repartition(tasks, *DAY, "kind", "value").groupBy(*DAY, "kind", "value").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
+    return distinct.groupBy(*DAY).agg(
+        F.sum("lost").alias("FailedLogons"), F.sum("won").alias("SuccessfulLogons"),
+        *[F.count_if((F.col("kind") == i) & F.col("value").isNotNull()).alias(name) for i, name in enumerate(sources)])
 
 
 def daily_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One small summary per account and UTC day: exact failure and success counts, and a
     mergeable HyperLogLog sketch of each of the four kinds of sources (null without a
     success).  Weeks, months or any other span follow from these rows alone."""
-    rows = _daily_keys(events).distinct()
+    rows, _ = _events_once(events)
     sketches = [F.hll_sketch_agg(F.when(F.col("ok"), F.concat(F.lit("="), value)), lg_config_k).alias(name)
                 for name, value in _source_columns().items()]
     return rows.groupBy("DstDomain", "DstUser", "Date").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,6 +88,21 @@ def test_approx_rollup_close_to_exact(spark):
         assert j.where(F.col(f"e.{c}") != F.col(f"a.{c}")).count() == 0
 
 
+def test_longer_log_is_rolled_up_in_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(lg, "EVENTS_PER_TASK", 100)
+    tasks = []
+    for n in (200, 800):
+        events = spark.range(n).selectExpr(
+            "id as event_id", "timestamp'2026-01-05 12:00:00' as TimeGenerated", "if(id % 4 = 0, 4625, 4624) as EventID",
+            "'corp' as TargetDomainName", "'ann' as TargetUserName", "concat('pc', id % 10, '.example.org') as Computer",
+            "if(id % 2 = 0, '-', concat('10.0.0.', id % 20)) as IpAddress", "cast(null as string) as WorkstationName")
+        found = lg.daily_rollup(events)
+        found.explain()
+        tasks.append({int(x) for x in re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)})
+        assert [tuple(r)[3:] for r in found.collect()] == [(n // 4, n - n // 4, 10, 1, 10, 0)]
+    assert tasks == [{2}, {8}]
+
+
 def test_rollup_refresh_is_idempotent(spark, scratch):
     events = spark.read.schema(SCHEMAS["logon_events"]).parquet(f"{SF_MID}/logon_events.parquet")
     target = f"{scratch}/daily"
