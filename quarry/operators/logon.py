@@ -130,11 +130,12 @@ def day_evidence(events: DataFrame, days: DataFrame) -> DataFrame:
     """For the account-days in ``days``, what their successes and failures tell: first and
     last event, and the sorted distinct computers and source addresses.
 
-    Only events of these days are gathered, so ``days`` should be few."""
+    Only events of these days are gathered, so ``days`` should be few.  A task keeps its share
+    of ``days`` in memory while events stream past, so a longer log takes no more of it."""
     keys = ["DstDomain", "DstUser", "Date"]
     rows = _daily_keys(events, "TimeGenerated")
     same = [rows[k].eqNullSafe(days[k]) for k in keys]
-    found = rows.join(days, same[0] & same[1] & same[2], "left_semi")
+    found = rows.join(days.hint("shuffle_hash"), same[0] & same[1] & same[2], "left_semi")
     source = F.when(F.col("IpAddress") != "-", F.col("IpAddress"))
     return found.groupBy(*keys).agg(
         F.min("TimeGenerated").alias("first_event"), F.max("TimeGenerated").alias("last_event"),

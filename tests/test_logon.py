@@ -222,6 +222,21 @@ def test_findings_from_raw_events_carry_their_evidence(spark):
         assert row.FailedLogons + row.SuccessfulLogons == len(own)
 
 
+def test_evidence_is_gathered_without_sorting_the_log(spark, capsys):
+    events = spark.read.schema(SCHEMAS["logon_events"]).parquet(f"{SF_MID}/logon_events.parquet")
+    days = lg.daily_rollup(events).where("FailedLogons > 20").select(*lg.DAY)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        evidence = lg.day_evidence(events, days)
+        evidence.explain()
+        plan = capsys.readouterr().out
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+        assert evidence.count() == days.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_saved_forest_scores_old_and_new_days(spark, scratch):
     from quarry.operators.forest import fit_isolation_forest, score_isolation_forest
     daily = spark.read.schema(SCHEMAS["logon_daily"]).parquet(f"{SF_MID}/logon_daily.parquet")
