@@ -25,6 +25,8 @@ from quarry.functions.hashing import hash_bucket
 from quarry.session import ship_package
 
 DIM = 64
+#: Copies of vectors that one task makes for the blocks they are compared with, about.
+COPIES_PER_TASK = 1_000_000
 
 
 def usable_vector_reason(vec: Column, dim: int = DIM) -> Column:
@@ -150,19 +152,27 @@ def cosine_top_k(queries: DataFrame, corpus: DataFrame, k: int = 4, query_key: s
 
     Documents and queries are dealt into blocks, and every pair of a document block and a
     query block is a task of its own: it holds about ``doc_block`` documents at most while
-    about ``query_block`` queries at most stream past.  More rows make more tasks, not
-    longer ones."""
-    spark, n = queries.sparkSession, corpus.count()
-    blocks = max(1, math.ceil(n / doc_block), min(spark.sparkContext.defaultParallelism, n // 1024))
-    slices = max(1, math.ceil(queries.count() / query_block))
+    about ``query_block`` queries at most stream past.  Every block needs its own copy of its
+    vectors; many copies are made in many tasks, even of a table that is one file.  More
+    rows make more tasks, not longer ones."""
+    spark, n, asking = queries.sparkSession, corpus.count(), queries.count()
+    cores = spark.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(n / doc_block), min(cores, n // 1024))
+    slices = max(1, math.ceil(asking / query_block))
+
+    def spread(rows: DataFrame, key: str, vec: str, copies: int) -> DataFrame:
+        tasks = math.ceil(copies / COPIES_PER_TASK)
+        return rows.select(key, vec).repartition(max(tasks, cores), key) if tasks > 1 else rows
 
     def dealt(key: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
 
-    d = corpus.select(F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), dealt(doc_key, blocks).alias("block"),
-                      F.lit(False).alias("asks"), F.col(doc_key).cast("long").alias("id"), F.col(doc_vec).alias("v"))
-    q = queries.select(dealt(query_key, slices).alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                       F.lit(True).alias("asks"), F.col(query_key).cast("long").alias("id"), F.col(query_vec).alias("v"))
+    d = spread(corpus, doc_key, doc_vec, n * slices).select(
+        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), dealt(doc_key, blocks).alias("block"),
+        F.lit(False).alias("asks"), F.col(doc_key).cast("long").alias("id"), F.col(doc_vec).alias("v"))
+    q = spread(queries, query_key, query_vec, asking * blocks).select(
+        dealt(query_key, slices).alias("slice"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        F.lit(True).alias("asks"), F.col(query_key).cast("long").alias("id"), F.col(query_vec).alias("v"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, ids, docs = [], None, None

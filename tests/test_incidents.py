@@ -55,6 +55,17 @@ def test_more_questions_make_more_tasks_not_longer_ones(spark, capsys):
     assert tasks == [2, 6]
 
 
+def test_copies_for_many_blocks_are_made_in_many_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(rt, "COPIES_PER_TASK", 10)
+    docs, asked = [spark.range(n).selectExpr(f"id as {key}", "array(cast(id as float), 1f) as vector").coalesce(1)
+                   for n, key in ((40, "doc_id"), (30, "question_id"))]
+    found = rt.cosine_top_k(asked, docs, 2, doc_block=20, query_block=10)
+    found.explain()
+    # Six pairs of blocks; 40 documents for three blocks each and 30 questions for two.
+    assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out) == ["6", "12", "6"]
+    assert found.count() == 60
+
+
 def test_top_k_over_many_blocks_equals_one_product(spark):
     draw = np.random.default_rng(2)
     docs, asked = draw.integers(-3, 4, (700, 6)).astype(float), draw.integers(-3, 4, (90, 6)).astype(float)
